@@ -1,0 +1,6 @@
+"""Reference SQL (DuckDB dialect) stating what several jobs return, for tests.
+
+Each constant reads the raw tables as views under their own names.
+"""
+
+ORACLE_SQL: dict[str, str] = {}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trustlens.config import DEFAULT, Settings
 from trustlens.operators import bundles, cleaning
 from trustlens.operators.outliers import cap_at_quantile
+from trustlens.session import materialize
 from trustlens.sources.tables import rename_meta, rename_reviews
 
 # Columns of a cleaned review row, in order.
@@ -88,7 +89,7 @@ def clean_reviews_and_meta(reviews: DataFrame, meta: DataFrame, settings: Settin
         "product_features", "product_images", "total_ratings",
     ))
 
-    joined = review_bundles.join(m, "parent_asin", "inner")
+    joined = materialize(review_bundles.join(m, "parent_asin", "inner"))
     joined = cleaning.normalize_brand(joined, aliases, settings)
     joined = cap_at_quantile(joined, "helpful_votes", settings.helpful_cap_quantile)
     joined = cleaning.price_flag(joined)

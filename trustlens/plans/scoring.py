@@ -17,6 +17,7 @@ from trustlens.operators.features import FEATURE_COLUMNS, finish_features, produ
 from trustlens.operators.outliers import cap_at_quantile, flag_iqr, flag_zscore
 from trustlens.operators.scoring import add_confidence_score, add_reliability_score
 from trustlens.plans.cleaning import clean_review_rows, first_catalog_records
+from trustlens.session import materialize
 
 # Columns of the product feature table, in order.
 PRODUCT_FEATURE_COLUMNS = (*FEATURE_COLUMNS, "helpful_votes", "helpful_outlier", "rating_outlier")
@@ -50,7 +51,7 @@ def features_from_rows(rows: DataFrame, keys: DataFrame | None, settings: Settin
     feats = review_features(rows, settings)
     if keys is not None:
         feats = feats.join(keys, "parent_asin", "inner")
-    return add_global_flags(feats, settings).select(*PRODUCT_FEATURE_COLUMNS)
+    return add_global_flags(materialize(feats), settings).select(*PRODUCT_FEATURE_COLUMNS)
 
 
 def product_review_features(reviews: DataFrame, meta: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -103,7 +104,7 @@ def score_cleaned_products(cleaned: DataFrame, settings: Settings = DEFAULT) ->
         cleaned.select("parent_asin", F.col("helpful_votes").cast("double").alias("helpful_votes"),
                        *carried),
         "parent_asin", "inner")
-    feats = add_global_flags(feats, settings, votes="helpful_votes", cap_votes=False)
+    feats = add_global_flags(materialize(feats), settings, votes="helpful_votes", cap_votes=False)
     return score_products(feats, settings).select(
         "parent_asin", *carried, *PRODUCT_FEATURE_COLUMNS[1:], "confidence_score", "reliability_score")
 
