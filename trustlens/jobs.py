@@ -466,3 +466,40 @@ def ingest_meta_json(spark: SparkSession, data_dir: str) -> DataFrame:
     good, bad = jsonl.ingest_lines(lines, "meta")
     write_table(bad.select("line_id", "file_name", "line"), new_output_dir(spark, "meta_lines_quarantine"))
     return _written(spark, good, "meta_rows")
+
+
+# ---------------------------------------------------------------- composed runs
+
+def score_cleaned_products(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The scoring stage on the cleaned product table handed over as Parquet
+    (written): bundles exploded to reviews, features, flags and both scores."""
+    cleaned = clean_plan.clean_reviews_and_meta(_reviews(spark, data_dir), _meta(spark, data_dir), settings)
+    handed = roundtrip(cleaned, new_output_dir(spark, "cleaned_products"))
+    return _written(spark, score_plan.score_cleaned_products(handed, settings), "scored_products")
+
+
+def review_reliability_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Raw tables to committed cleaned and scored tables; returns the scored table.
+
+    Rerunning into the same folder resumes from the stages already committed.
+    """
+    from trustlens.plans import runs
+
+    out = runs.review_reliability_run(spark, _reviews(spark, data_dir), _meta(spark, data_dir),
+                                      new_output_dir(spark, "reliability_run"), _aliases(spark, data_dir),
+                                      settings)
+    return out["scored_products"]
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Rebuild the brand confidence, reliability breakdown and review badge
+    tables from one scoring run; returns each table's name and row count."""
+    from functools import reduce
+
+    from trustlens.plans import runs
+
+    tables = runs.dashboard_refresh(spark, _reviews(spark, data_dir), _meta(spark, data_dir),
+                                    _aliases(spark, data_dir), new_output_dir(spark, "dashboard"), settings)
+    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
+             for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, parts)
