@@ -26,6 +26,11 @@ WS_CHARS = (
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 )
 WS = f"[{WS_CHARS}]"
+# The same set as a plain string of characters, for btrim.
+WS_SET = "".join(
+    chr(c) for c in [*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+                     0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+)
 
 # Runs of cased letters versus everything else, for Python-style title case.
 _CASED = r"\p{Lu}\p{Ll}\p{Lt}"
@@ -42,8 +47,11 @@ def _col(c) -> Column:
 
 
 def strip_whitespace(c) -> Column:
-    """Remove leading and trailing Unicode white space (Python ``str.strip``)."""
-    return F.regexp_replace(_col(c), f"^{WS}+|{WS}+$", "")
+    """Remove leading and trailing Unicode white space (Python ``str.strip``).
+
+    ``btrim`` with an explicit character set avoids a regular expression.
+    """
+    return F.btrim(_col(c), F.lit(WS_SET))
 
 
 def to_text(c) -> Column:
@@ -81,12 +89,22 @@ def unescape_html(s: pd.Series) -> pd.Series:
     return s.map(lambda v: html.unescape(v) if isinstance(v, str) and "&" in v else v)
 
 
+def decode_references(c) -> Column:
+    """Decode character references, sending only values that contain '&' to Python.
+
+    Other values cross to the Python worker as NULLs (one bit each in the
+    Arrow batch) and keep their JVM-side value.
+    """
+    x = _col(c)
+    return F.coalesce(unescape_html(F.when(x.contains("&"), x)), x)
+
+
 def clean_text(c) -> Column:
     """Plain lower-case text: markup removed, references decoded, stripped.
 
     A missing value gives the empty string.
     """
-    decoded = unescape_html(remove_markup(_col(c)))
+    decoded = decode_references(remove_markup(_col(c)))
     return F.coalesce(strip_whitespace(F.lower(decoded)), F.lit(""))
 
 
@@ -96,8 +114,14 @@ def remove_special_chars(c) -> Column:
 
 
 def words(c) -> Column:
-    """Maximal runs of non-white-space characters."""
-    return F.regexp_extract_all(_col(c), F.lit(f"[^{WS_CHARS}]+"), 0)
+    """Maximal runs of non-white-space characters.
+
+    White space is first mapped to plain spaces with ``translate`` (no
+    regular expression), then split on the single space and emptied of the
+    blanks between consecutive separators.
+    """
+    spaced = F.translate(_col(c), WS_SET, " " * len(WS_SET))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trustlens.session import work_dir
+from trustlens.session import materialize
 
 
 def reviewer_edges(reviews: DataFrame) -> DataFrame:
@@ -36,15 +36,13 @@ def reviewer_product_components(reviews: DataFrame, max_rounds: int | None = Non
     Each product's label is the smallest product key reachable from it.
     Every round sends labels product -> reviewer -> product (minimum at each
     hop) and also jumps to the label of the current label, which halves
-    long chains. Labels are checkpointed each round to cut the lineage; the
+    long chains. Labels are written to the work folder each round to cut the lineage; the
     loop ends when no label changes (``max_rounds`` only guards tests and
     raises if reached before convergence).
     """
-    spark = reviews.sparkSession
-    work_dir(spark)
-    edges = reviewer_edges(reviews).checkpoint()
-    labels = reviews.where(F.col("parent_asin").isNotNull()).select(
-        F.col("parent_asin").alias("p")).distinct().withColumn("comp", F.col("p")).checkpoint()
+    edges = materialize(reviewer_edges(reviews))
+    labels = materialize(reviews.where(F.col("parent_asin").isNotNull()).select(
+        F.col("parent_asin").alias("p")).distinct().withColumn("comp", F.col("p")))
     rounds = 0
     while True:
         rounds += 1
@@ -54,8 +52,8 @@ def reviewer_product_components(reviews: DataFrame, max_rounds: int | None = Non
         step = (labels.join(nb, "p", "left")
                 .join(jump, F.col("comp") == F.col("_lp"), "left")
                 .select("p", F.col("comp").alias("old"),
-                        F.least("comp", F.coalesce("nb", "comp"), F.coalesce("_lc", "comp")).alias("comp"))
-                .checkpoint())
+                        F.least("comp", F.coalesce("nb", "comp"), F.coalesce("_lc", "comp")).alias("comp")))
+        step = materialize(step)
         changed = step.where(F.col("comp") != F.col("old")).count()
         labels = step.select("p", "comp")
         if changed == 0:

@@ -34,17 +34,18 @@ def content_quality(reviews: DataFrame, min_words: int = 5, text_col: str = "tex
     """Per product: share of short reviews, share of texts duplicated anywhere in
     the table, and mean lexical richness of reviews with words.
 
-    Texts are counted once per distinct cleaned value; per-text word figures
-    are computed once per distinct text, then weighted by row counts.
+    Rows are first counted per (product, cleaned text); text totals and word
+    figures are derived from that one aggregate, once per distinct text, and
+    weighted by row counts. Text cleaning runs once per row.
     """
-    c = reviews.select("parent_asin", clean_text(text_col).alias("c"))
-    per_text = c.groupBy("c").agg(F.count(F.lit(1)).alias("total"))
+    pc_all = reviews.select("parent_asin", clean_text(text_col).alias("c")).groupBy("parent_asin", "c").agg(
+        F.count(F.lit(1)).alias("cnt"))
+    per_text = pc_all.groupBy("c").agg(F.sum("cnt").alias("total"))
     per_text = per_text.withColumn("_w", words("c")).select(
         "c", "total", F.size("_w").alias("nw"),
         F.when(F.size("_w") > 0, F.size(F.array_distinct("_w")) / F.size("_w")).alias("rich"),
     )
-    pc = c.where(F.col("parent_asin").isNotNull()).groupBy("parent_asin", "c").agg(
-        F.count(F.lit(1)).alias("cnt"))
+    pc = pc_all.where(F.col("parent_asin").isNotNull())
     j = pc.join(per_text, "c", "inner")
     cnt = F.col("cnt")
     return j.groupBy("parent_asin").agg(

@@ -64,10 +64,15 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from there.
+    """Write ``df`` as Parquet into the shared work folder and continue from the
+    written table.
 
-    Used before a per-product table feeds several global statistics, so the
-    review scan and shuffles run once and lineage stays short.
+    Used where one result feeds several later steps (for example a
+    per-product table feeding global statistics), so its inputs are scanned
+    and shuffled once and lineage stays short. Unlike ``Dataset.checkpoint``,
+    which computes its input a second time to write it, this computes it
+    once, and the columnar copy gives the optimizer real size statistics.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_output_dir(df.sparkSession, "materialized")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
