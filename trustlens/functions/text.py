@@ -83,12 +83,16 @@ def remove_markup(c) -> Column:
     return F.regexp_replace(x, _TAG, "")
 
 
-@F.pandas_udf(T.StringType())
-def unescape_html(s: pd.Series) -> pd.Series:
-    """Decode named and numeric HTML character references (Arrow-batched)."""
+def _unescape_series(s: pd.Series) -> pd.Series:
     return s.map(lambda v: html.unescape(v) if isinstance(v, str) and "&" in v else v)
 
 
+# Decode named and numeric HTML character references (Arrow-batched). Marked
+# non-deterministic only so the optimizer never copies the call into a pushed
+# filter, which would run the Python step twice.
+unescape_html = F.pandas_udf(_unescape_series, T.StringType()).asNondeterministic()
+
+
 def decode_references(c) -> Column:
     """Decode character references, sending only values that contain '&' to Python.
 
@@ -124,10 +128,7 @@ def words(c) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def unescape_html_list(s: pd.Series) -> pd.Series:
-    """``unescape_html`` applied to each element of a list column."""
-
+def _unescape_lists(s: pd.Series) -> pd.Series:
     def one(values):
         if values is None:
             return None
@@ -136,6 +137,10 @@ def unescape_html_list(s: pd.Series) -> pd.Series:
     return s.map(one)
 
 
+# ``unescape_html`` applied to each element of a list column.
+unescape_html_list = F.pandas_udf(_unescape_lists, T.ArrayType(T.StringType())).asNondeterministic()
+
+
 def finish_text(c) -> Column:
     """Lower-case, strip and map a missing value to ''."""
     return F.coalesce(strip_whitespace(F.lower(_col(c))), F.lit(""))
