@@ -21,7 +21,12 @@ def test_scoring_plan_is_jvm_only(spark, data_root):
     plan = _formatted(df)
     for marker in ("BatchEvalPython", "ArrowEvalPython", "collect_list", "FlatMapGroupsInPandas"):
         assert marker not in plan
-    assert "WindowGroupLimit" in plan or "Scan ExistingRDD" in plan
+    from trustlens.operators.features import review_features
+
+    upstream = _formatted(review_features(clean_review_rows(spark.read.parquet(f"{d}/reviews.parquet"))))
+    assert "WindowGroupLimit" in upstream
+    for marker in ("BatchEvalPython", "ArrowEvalPython", "collect_list"):
+        assert marker not in upstream
 
 
 def test_dedup_limits_before_shuffle_and_prunes_scan(spark, data_root):
