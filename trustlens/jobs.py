@@ -503,3 +503,15 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, settings: Settings = D
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
              for name, df in tables.items()]
     return reduce(DataFrame.unionByName, parts)
+
+
+# ---------------------------------------------------------------- further investigations
+
+def rating_polarization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per scored product: one- and five-star share and the all-extremes flag."""
+    return reports.rating_polarization(_population(spark, data_dir))
+
+
+def prolific_stock_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent reviewers with their five-star and stock-text shares."""
+    return reports.prolific_stock_reviewers(_reviews(spark, data_dir))

@@ -158,3 +158,49 @@ def review_burst_detection(rows: DataFrame, min_reviews: int = 10) -> DataFrame:
         (F.count_if(F.col("user_rating") == 5.0) / n).alias("five_star_share"),
         F.count_distinct("user_id").alias("users"),
     ).where(F.col("reviews") >= min_reviews)
+
+
+def rating_polarization(rows: DataFrame, min_rated: int = 5) -> DataFrame:
+    """Per product: share of one- and five-star ratings among usable ratings, and
+    whether the product has both extremes and nothing in between (with at
+    least ``min_rated`` ratings), a pattern of rating campaigns."""
+    r = nan_to_null("user_rating")
+    per = rows.where(F.col("parent_asin").isNotNull()).groupBy("parent_asin").agg(
+        F.count(r).alias("rated"),
+        F.count_if(r == 1.0).alias("ones"),
+        F.count_if(r == 5.0).alias("fives"),
+    )
+    extreme = F.col("ones") + F.col("fives")
+    return per.withColumns({
+        "extreme_share": F.when(F.col("rated") > 0, extreme / F.col("rated")),
+        "polarized": (F.col("rated") >= min_rated) & (F.col("ones") > 0) & (F.col("fives") > 0)
+        & (extreme == F.col("rated")),
+    })
+
+
+def prolific_stock_reviewers(reviews: DataFrame, min_reviews: int = 10, stock_users: int = 3) -> DataFrame:
+    """Reviewers with at least ``min_reviews`` reviews: their five-star share and
+    the share of their reviews whose text (stripped, lower case) is also used
+    by ``stock_users`` or more distinct reviewers. ``suspicious`` marks mostly
+    five-star reviewers who mostly post such stock texts.
+
+    Text usage is counted per distinct text with partial aggregation and
+    joined back per (reviewer, text) group, never per row.
+    """
+    from trustlens.functions.text import strip_whitespace
+
+    src = reviews.where(F.col("user_id").isNotNull()).select(
+        "user_id", F.lower(strip_whitespace(F.coalesce(F.col("text"), F.lit("")))).alias("t"),
+        (F.col("rating") == 5.0).alias("five"))
+    per_user_text = src.groupBy("user_id", "t").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("five").alias("fives"))
+    text_users = per_user_text.where(F.col("t") != "").groupBy("t").agg(
+        F.count(F.lit(1)).alias("users"))
+    j = per_user_text.join(text_users, "t", "left")
+    stock = F.coalesce(F.col("users") >= stock_users, F.lit(False))
+    out = j.groupBy("user_id").agg(
+        F.sum("n").alias("reviews"),
+        (F.sum("fives") / F.sum("n")).alias("five_star_share"),
+        (F.sum(F.when(stock, F.col("n")).otherwise(0)) / F.sum("n")).alias("stock_text_share"),
+    ).where(F.col("reviews") >= min_reviews)
+    return out.withColumn("suspicious", (F.col("five_star_share") >= 0.9) & (F.col("stock_text_share") >= 0.5))

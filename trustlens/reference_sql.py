@@ -385,6 +385,25 @@ SELECT review_seq, parent_asin, user_id, {_nn("rating")} AS user_rating,
 FROM (SELECT *, row_number() OVER (PARTITION BY user_id, coalesce(text, '') ORDER BY review_seq) AS rn
       FROM reviews) WHERE rn = 1"""
 
+RATING_POLARIZATION = _FEATURES + """,
+pol AS (SELECT parent_asin, count(rt) AS rated, count_if(coalesce(rt = 1, false)) AS ones,
+               count_if(coalesce(rt = 5, false)) AS fives FROM pop GROUP BY parent_asin)
+SELECT parent_asin, rated, ones, fives,
+       CASE WHEN rated > 0 THEN (ones + fives) / rated END AS extreme_share,
+       rated >= 5 AND ones > 0 AND fives > 0 AND ones + fives = rated AS polarized
+FROM pol"""
+
+PROLIFIC_STOCK_REVIEWERS = f"""
+WITH s AS (SELECT user_id, lower({_strip("coalesce(text, '')")}) AS t, coalesce(rating = 5, false) AS five
+           FROM reviews WHERE user_id IS NOT NULL),
+tu AS (SELECT t, count(DISTINCT user_id) AS users FROM s WHERE t <> '' GROUP BY t),
+u AS (SELECT s.user_id, count(*) AS reviews, count_if(five) / count(*) AS five_star_share,
+             count_if(coalesce(tu.users >= 3, false)) / count(*) AS stock_text_share
+      FROM s LEFT JOIN tu USING (t) GROUP BY s.user_id)
+SELECT user_id, reviews, five_star_share, stock_text_share,
+       five_star_share >= 0.9 AND stock_text_share >= 0.5 AS suspicious
+FROM u WHERE reviews >= 10"""
+
 # Query name -> reference SQL.
 ORACLE_SQL: dict[str, str] = {
     "clipped_verified_ratio": CLIPPED_VERIFIED_RATIO,
@@ -434,4 +453,6 @@ ORACLE_SQL: dict[str, str] = {
     "align_list_columns": ALIGN_LIST_COLUMNS,
     "validate_review_rows": VALIDATE_REVIEW_ROWS,
     "clean_review_rows": CLEAN_REVIEW_ROWS,
+    "rating_polarization": RATING_POLARIZATION,
+    "prolific_stock_reviewers": PROLIFIC_STOCK_REVIEWERS,
 }
