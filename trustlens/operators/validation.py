@@ -25,10 +25,13 @@ def flag_rows(reviews: DataFrame, catalog_keys: DataFrame, settings: Settings =
     df = reviews.join(keys, reviews["parent_asin"] == keys["_k"], "left").drop("_k")
     # First sequence per (user, text), joined back null-safely: partial
     # aggregation and the skew join cope with a key that repeats very often.
-    firsts = reviews.groupBy("user_id", "text").agg(F.min("review_seq").alias("_first")).select(
-        F.col("user_id").alias("_u"), F.col("text").alias("_t"), "_first")
-    df = df.join(firsts, df["user_id"].eqNullSafe(firsts["_u"]) & df["text"].eqNullSafe(firsts["_t"]),
-                 "left").drop("_u", "_t")
+    # Texts travel as SHA-256 digests (NULL stays NULL), never as bodies.
+    digest = F.unhex(F.sha2(F.col("text"), 256))
+    df = df.withColumn("_d", digest)
+    firsts = reviews.withColumn("_d", digest).groupBy("user_id", "_d").agg(
+        F.min("review_seq").alias("_first")).select(F.col("user_id").alias("_u"), F.col("_d").alias("_t"), "_first")
+    df = df.join(firsts, df["user_id"].eqNullSafe(firsts["_u"]) & df["_d"].eqNullSafe(firsts["_t"]),
+                 "left").drop("_u", "_t", "_d")
     r, ts = F.col("rating"), F.col("timestamp")
     flags = {
         "null_parent_asin": F.col("parent_asin").isNull(),

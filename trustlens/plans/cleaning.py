@@ -43,11 +43,16 @@ def clean_review_rows(reviews: DataFrame, settings: Settings = DEFAULT) -> DataF
     """Rename, fill, keep-first on (user, exact text), convert times, strip text.
 
     Deduplication runs on the unstripped text, after NULL text became '',
-    and spans products; rows with a NULL product key are kept.
+    and spans products; rows with a NULL product key are kept. The text is
+    compared through its SHA-256 digest: the shuffle is keyed by reviewer
+    and digest, so when later steps do not use the text (the whole scoring
+    path), Spark drops it before the shuffle instead of moving every review
+    body across the network.
     """
     df = _renamed_reviews(reviews)
     df = cleaning.fill_missing(df, cleaning.REVIEW_FILL)
-    df = cleaning.dedup_reviews(df)
+    df = df.withColumn("_text_key", F.unhex(F.sha2(F.col("review_text"), 256)))
+    df = cleaning.dedup_reviews(df, keys=("user_id", "_text_key")).drop("_text_key")
     df = cleaning.convert_timestamp(df, "date_reviewed", settings.timestamp_unit)
     df = cleaning.strip_text(df, "review_text")
     return df.select(*[c for c in CLEAN_REVIEW_COLUMNS if c in df.columns])
