@@ -34,24 +34,26 @@ def content_quality(reviews: DataFrame, min_words: int = 5, text_col: str = "tex
     """Per product: share of short reviews, share of texts duplicated anywhere in
     the table, and mean lexical richness of reviews with words.
 
-    Rows are first counted per (product, cleaned text); text totals and word
-    figures are derived from that one aggregate, once per distinct text, and
-    weighted by row counts. Text cleaning runs once per row.
+    Word figures are computed where each row is read; rows are then counted
+    per (product, text digest), so only digests and small numbers cross the
+    network. Text totals come from that one aggregate, and every figure is
+    weighted by row counts.
     """
-    pc_all = reviews.select("parent_asin", clean_text(text_col).alias("c")).groupBy("parent_asin", "c").agg(
-        F.count(F.lit(1)).alias("cnt"))
-    per_text = pc_all.groupBy("c").agg(F.sum("cnt").alias("total"))
-    per_text = per_text.withColumn("_w", words("c")).select(
-        "c", "total", F.size("_w").alias("nw"),
-        F.when(F.size("_w") > 0, F.size(F.array_distinct("_w")) / F.size("_w")).alias("rich"),
-    )
+    c = clean_text(text_col)
+    w = words(c)
+    per_row = reviews.select(
+        "parent_asin", F.unhex(F.sha2(c, 256)).alias("d"), (c != "").alias("nonempty"),
+        F.size(w).alias("nw"),
+        F.when(F.size(w) > 0, F.size(F.array_distinct(w)) / F.size(w)).alias("rich"))
+    pc_all = per_row.groupBy("parent_asin", "d", "nonempty", "nw", "rich").agg(F.count(F.lit(1)).alias("cnt"))
+    per_text = pc_all.groupBy("d").agg(F.sum("cnt").alias("total"))
     pc = pc_all.where(F.col("parent_asin").isNotNull())
-    j = pc.join(per_text, "c", "inner")
+    j = pc.join(per_text, "d", "inner")
     cnt = F.col("cnt")
     return j.groupBy("parent_asin").agg(
         F.sum(cnt).alias("review_count"),
         (F.sum(F.when(F.col("nw") < min_words, cnt).otherwise(0)) / F.sum(cnt)).alias("short_share"),
-        (F.sum(F.when((F.col("c") != "") & (F.col("total") > 1), cnt).otherwise(0)) / F.sum(cnt))
+        (F.sum(F.when(F.col("nonempty") & (F.col("total") > 1), cnt).otherwise(0)) / F.sum(cnt))
         .alias("duplicate_share"),
         (F.sum(F.when(F.col("nw") > 0, cnt * F.col("rich"))) / F.sum(F.when(F.col("nw") > 0, cnt)))
         .alias("richness"),
