@@ -93,25 +93,29 @@ def label_agreement(reviews: DataFrame, labels: DataFrame) -> DataFrame:
     """Per annotator: labels, those with a rated review, agreement with stars,
     and labels on reviews where another annotator disagreed.
 
-    All label windows share one shuffle on ``review_seq``; a review has few labels.
+    Labels are first counted per (review, annotator, sentiment); a review has
+    at most three such groups per annotator, so the per-review windows stay
+    small however many label rows one review collects. A label is contested
+    when the review has labels with another sentiment that are not all from
+    the same annotator.
     """
-    lab = clean_labels(labels).repartition("review_seq")
+    groups = clean_labels(labels).groupBy("review_seq", "annotator", "sentiment").agg(
+        F.count(F.lit(1)).alias("n"))
     by_r = Window.partitionBy("review_seq")
     by_rs = Window.partitionBy("review_seq", "sentiment")
     by_ra = Window.partitionBy("review_seq", "annotator")
-    by_ras = Window.partitionBy("review_seq", "annotator", "sentiment")
-    one = F.lit(1)
-    lab = lab.withColumn(
+    n = F.col("n")
+    groups = groups.withColumn(
         "contested",
-        (F.count(one).over(by_r) - F.count(one).over(by_rs))
-        - (F.count(one).over(by_ra) - F.count(one).over(by_ras)) > 0,
+        (F.sum(n).over(by_r) - F.sum(n).over(by_rs)) - (F.sum(n).over(by_ra) - n) > 0,
     )
     rv = reviews.select("review_seq", expected_sentiment("rating").alias("expected"))
-    j = lab.join(rv, "review_seq", "left")
-    with_rating = F.count_if(F.col("expected").isNotNull())
+    j = groups.join(rv, "review_seq", "left")
+    with_rating = F.sum(F.when(F.col("expected").isNotNull(), n).otherwise(0))
+    agree = F.sum(F.when(F.col("expected") == F.col("sentiment"), n).otherwise(0))
     return j.groupBy("annotator").agg(
-        F.count(one).alias("labels"),
+        F.sum(n).alias("labels"),
         with_rating.alias("with_rating"),
-        F.try_divide(F.count_if(F.col("expected") == F.col("sentiment")), with_rating).alias("agree_rating"),
-        F.count_if("contested").alias("contested"),
+        F.try_divide(agree, with_rating).alias("agree_rating"),
+        F.sum(F.when(F.col("contested"), n).otherwise(0)).alias("contested"),
     )
