@@ -78,8 +78,12 @@ def test_all_ratings_missing(spark):
     assert f["avg_rating"] is None and f["rating_std"] is None and f["rating_skew"] is None
 
 
+def _days_before_as_of(days):
+    return (datetime(2024, 1, 1) - timedelta(days=days)).isoformat()
+
+
 def test_recency_edges(spark):
-    d = lambda days: (datetime(2024, 1, 1) - timedelta(days=days)).isoformat()
+    d = _days_before_as_of
     f = _features(spark, [5.0, 5.0, 5.0], [d(90), d(366), (datetime(2025, 1, 1)).isoformat()])
     assert f["review_age_days"] == 366
     assert f["recent_review_ratio"] == pytest.approx(2 / 3)
