@@ -99,3 +99,14 @@ def clean_reviews_and_meta(reviews: DataFrame, meta: DataFrame, settings: Settin
     joined = cap_at_quantile(joined, "helpful_votes", settings.helpful_cap_quantile)
     joined = cleaning.price_flag(joined)
     return joined.select(*CLEAN_PRODUCT_COLUMNS)
+
+
+def prepare_for_merge(reviews: DataFrame, meta: DataFrame, settings: Settings = DEFAULT) -> tuple[DataFrame, DataFrame]:
+    """Both sides of the product join, before any deduplication: review bundles
+    built from stripped review rows, and catalogue records (with numeric
+    rating counts and prices) collapsed to one row per product."""
+    rows = cleaning.strip_text(_renamed_reviews(reviews), "review_text")
+    rows = cleaning.convert_timestamp(rows, "date_reviewed", settings.timestamp_unit)
+    review_side = bundles.aggregate_reviews(rows)
+    m = cleaning.meta_metrics(cleaning.ensure_parent_asin(_renamed_meta(meta)))
+    return review_side, bundles.aggregate_meta(m)
