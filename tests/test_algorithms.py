@@ -175,3 +175,38 @@ def test_review_ingest_against_python_json(spark, data_root):
         e, g = expected[k], got[k]
         assert g[2] == pytest.approx(e[2]) if e[2] is not None else g[2] is None
         assert (g[:2], g[3:]) == (e[:2], e[3:]), k
+
+
+def _brute_pairs(rows, t):
+    users = defaultdict(set)
+    for p, u in rows:
+        if p is not None and u is not None:
+            users[p].add(u)
+    out = {}
+    for a, b in combinations(sorted(users), 2):
+        n = len(users[a] & users[b])
+        if n >= t:
+            out[(a, b)] = n
+    return out
+
+
+@pytest.mark.parametrize("t", [2, 3, 4])
+def test_overlap_pairs_thresholds(spark, data_root, t):
+    from trustlens.operators.graph import reviewer_overlap_pairs
+
+    df = spark.read.parquet(os.path.join(data_root, "sf0.01", "reviews.parquet"))
+    got = {(r.product_a, r.product_b): r.shared_users for r in reviewer_overlap_pairs(df, t).collect()}
+    assert got == _brute_pairs([(r.parent_asin, r.user_id) for r in df.select("parent_asin", "user_id").collect()], t)
+
+
+def test_overlap_pairs_with_one_prolific_reviewer(spark):
+    from trustlens.operators.graph import reviewer_overlap_pairs
+
+    # Made-up edges: one reviewer on every product, a few shared reviewers, repeats and nulls.
+    rows = [(f"P{i:02d}", "hot") for i in range(30)]
+    rows += [("P01", "x"), ("P02", "x"), ("P01", "y"), ("P02", "y"), ("P03", "y"), ("P03", "x"),
+             ("P01", "x"), (None, "x"), ("P04", None), ("P05", "z"), ("P06", "z")]
+    df = spark.createDataFrame(rows, "parent_asin string, user_id string")
+    for t in (2, 3):
+        got = {(r.product_a, r.product_b): r.shared_users for r in reviewer_overlap_pairs(df, t).collect()}
+        assert got == _brute_pairs(rows, t)

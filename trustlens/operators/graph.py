@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trustlens.session import materialize
@@ -16,18 +16,49 @@ def reviewer_edges(reviews: DataFrame) -> DataFrame:
 
 def reviewer_overlap_pairs(reviews: DataFrame, min_shared: int = 3) -> DataFrame:
     """Unordered product pairs (``product_a < product_b``) sharing at least
-    ``min_shared`` distinct reviewers.
+    ``min_shared`` distinct reviewers, found exactly by prefix filtering.
 
-    Pairs are generated per reviewer by a self-join on the reviewer key and
-    counted with map-side partial aggregation; a reviewer with very many
-    products is split across tasks by the adaptive skew join.
+    Reviewers are ordered from the rarest to the most prolific. Two products
+    that share ``min_shared`` reviewers must share one outside each product's
+    ``min_shared - 1`` most prolific reviewers (its suffix), so only the
+    remaining "prefix" edges generate candidate pairs. The most prolific
+    reviewers sit in the suffixes and generate no pairs, so a reviewer with
+    a huge share of all reviews does not multiply pairs. The exact count of a
+    candidate is its prefix overlap plus suffix memberships, each a lookup
+    bounded by the suffix size.
     """
+    t = int(min_shared)
     e = reviewer_edges(reviews)
-    a = e.select(F.col("u"), F.col("p").alias("product_a"))
-    b = e.select(F.col("u"), F.col("p").alias("product_b"))
-    pairs = a.join(b, "u").where(F.col("product_a") < F.col("product_b"))
-    return pairs.groupBy("product_a", "product_b").agg(
-        F.count(F.lit(1)).alias("shared_users")).where(F.col("shared_users") >= min_shared)
+    if t <= 1:
+        a = e.select("u", F.col("p").alias("product_a"))
+        b = e.select("u", F.col("p").alias("product_b"))
+        return a.join(b, "u").where(F.col("product_a") < F.col("product_b")).groupBy(
+            "product_a", "product_b").agg(F.count(F.lit(1)).alias("shared_users"))
+    freq = e.groupBy("u").agg(F.count(F.lit(1)).alias("deg"))
+    ranked = e.join(freq, "u")
+    w = Window.partitionBy("p").orderBy(F.col("deg").desc(), F.col("u").desc())
+    suffix = materialize(ranked.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= t - 1)
+                         .select("p", "u"))
+    prefix = ranked.select("p", "u").join(suffix, ["p", "u"], "left_anti")
+    pa = prefix.select("u", F.col("p").alias("a"))
+    pb = prefix.select("u", F.col("p").alias("b"))
+    pp = materialize(pa.join(pb, "u").where(F.col("a") < F.col("b")).groupBy("a", "b").agg(
+        F.count(F.lit(1)).alias("pp")))
+    pairs = pp.select("a", "b")
+    sa = suffix.select(F.col("p").alias("a"), F.col("u"))
+    sb = suffix.select(F.col("p").alias("b"), F.col("u"))
+    eb = e.select(F.col("p").alias("b"), "u")
+    ea = e.select(F.col("p").alias("a"), "u")
+    # Suffix reviewers of a that also reviewed b, and of b that also reviewed a.
+    c1 = pairs.join(sa, "a").join(eb, ["b", "u"], "left_semi").groupBy("a", "b").agg(F.count(F.lit(1)).alias("c1"))
+    c2 = pairs.join(sb, "b").join(ea, ["a", "u"], "left_semi").groupBy("a", "b").agg(F.count(F.lit(1)).alias("c2"))
+    # Reviewers in both suffixes were counted twice above.
+    c3 = pairs.join(sa, "a").join(sb, ["b", "u"]).groupBy("a", "b").agg(F.count(F.lit(1)).alias("c3"))
+    total = (pp.join(c1, ["a", "b"], "left").join(c2, ["a", "b"], "left").join(c3, ["a", "b"], "left")
+             .select("a", "b", (F.col("pp") + F.coalesce("c1", F.lit(0)) + F.coalesce("c2", F.lit(0))
+                                - F.coalesce("c3", F.lit(0))).alias("shared_users")))
+    return total.where(F.col("shared_users") >= t).select(
+        F.col("a").alias("product_a"), F.col("b").alias("product_b"), "shared_users")
 
 
 def reviewer_product_components(reviews: DataFrame, max_rounds: int | None = None) -> DataFrame:
