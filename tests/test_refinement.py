@@ -38,3 +38,12 @@ def test_prepare_for_merge_sides(spark):
 def test_drop_intermediates(spark):
     df = spark.createDataFrame([(1, 2, 3, 4)], "a long, x_array long, user_rating long, parsed_dates long")
     assert drop_intermediates(df).columns == ["a"]
+
+
+def test_scale_settings_grow_with_input():
+    from trustlens.session import scale_settings
+
+    small, big = scale_settings(1 << 20), scale_settings(100 << 40)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
