@@ -210,3 +210,43 @@ def test_overlap_pairs_with_one_prolific_reviewer(spark):
     for t in (2, 3):
         got = {(r.product_a, r.product_b): r.shared_users for r in reviewer_overlap_pairs(df, t).collect()}
         assert got == _brute_pairs(rows, t)
+
+
+def _py_meta(line):
+    line = line.lstrip("﻿")
+    try:
+        v = json.loads(line)
+    except ValueError:
+        return None
+    if not isinstance(v, dict):
+        return None
+
+    def typed(k, t):
+        x = v.get(k)
+        return x if isinstance(x, t) and not isinstance(x, bool) else None
+
+    price = v.get("price")
+    if isinstance(price, bool) or not isinstance(price, (str, int, float)):
+        price = None
+    elif not isinstance(price, str):
+        price = str(price)
+    avg = v.get("average_rating")
+    avg = float(avg) if isinstance(avg, (int, float)) and not isinstance(avg, bool) else None
+    lists = [v.get(k) if isinstance(v.get(k), list) else None for k in ("features", "images")]
+    return (typed("parent_asin", str), typed("main_category", str), typed("title", str), avg,
+            typed("rating_number", int), lists[0], lists[1], typed("store", str), price)
+
+
+def test_meta_ingest_against_python_json(spark, data_root):
+    d = _dir(data_root, "sf0.01")
+    got = {r.line_id: (r.parent_asin, r.main_category, r.product_title, r.average_rating, r.total_ratings,
+                       r.product_features, r.product_images, r.product_store, r.product_price)
+           for r in jobs.ingest_meta_json(spark, d).collect()}
+    lines = spark.read.parquet(os.path.join(d, "feed_lines.parquet")).where(
+        F.col("file_name").startswith("meta-")).collect()
+    expected = {r.line_id: _py_meta(r.line) for r in lines if _py_meta(r.line) is not None}
+    assert set(got) == set(expected)
+    for k, e in expected.items():
+        g = got[k]
+        assert g[3] == pytest.approx(e[3]) if e[3] is not None else g[3] is None
+        assert g[:3] + g[4:] == e[:3] + e[4:], k

@@ -404,6 +404,39 @@ SELECT user_id, reviews, five_star_share, stock_text_share,
        five_star_share >= 0.9 AND stock_text_share >= 0.5 AS suspicious
 FROM u WHERE reviews >= 10"""
 
+CLEAN_REVIEWS_AND_META = f"""
+WITH kept AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id, coalesce(text, '')
+                                               ORDER BY review_seq) AS rn FROM reviews)
+  WHERE rn = 1 AND parent_asin IS NOT NULL),
+fm AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY parent_asin ORDER BY meta_seq) AS rn
+                 FROM product_meta WHERE parent_asin IS NOT NULL) WHERE rn = 1),
+b AS (
+  SELECT parent_asin,
+         list(user_id ORDER BY review_seq) AS user_id,
+         list({_nn("rating")} ORDER BY review_seq) AS user_rating,
+         list({_strip("coalesce(text, '')")} ORDER BY review_seq) AS review_text,
+         list(epoch_ms(timestamp) ORDER BY review_seq) AS date_reviewed,
+         list(verified_purchase ORDER BY review_seq) AS verified_purchases,
+         list(coalesce(images, []::VARCHAR[]) ORDER BY review_seq) AS images_link,
+         coalesce(sum(helpful_vote), 0)::DOUBLE AS hv
+  FROM kept GROUP BY parent_asin),
+j AS (
+  SELECT b.*, fm.features, fm.images, fm.rating_number,
+         {_strip("coalesce(fm.title, 'Unknown Product')")} AS t,
+         {_title(_strip("coalesce(fm.store, 'Unknown Brand')"))} AS st,
+         {_decimal("fm.price")} AS p
+  FROM b JOIN fm USING (parent_asin)),
+cap AS (SELECT quantile_cont(hv, 0.99) AS c FROM j)
+SELECT parent_asin, user_id, user_rating, review_text, date_reviewed, verified_purchases, images_link,
+       least(hv, c) AS helpful_votes,
+       CASE WHEN length(t) > 50 THEN substr(t, 1, 47) || '...' ELSE t END AS product_title,
+       [coalesce(features, []::VARCHAR[])] AS product_features, [coalesce(images, []::VARCHAR[])] AS product_images,
+       CASE st WHEN 'Loreal Paris' THEN 'L''Oreal' WHEN 'LOREAL' THEN 'L''Oreal' ELSE st END AS product_store,
+       coalesce(p, 0.0) AS product_price, coalesce(rating_number, 0) AS total_ratings, p IS NULL AS price_unavailable
+FROM j, cap"""
+
 # Query name -> reference SQL.
 ORACLE_SQL: dict[str, str] = {
     "clipped_verified_ratio": CLIPPED_VERIFIED_RATIO,
@@ -454,5 +487,7 @@ ORACLE_SQL: dict[str, str] = {
     "validate_review_rows": VALIDATE_REVIEW_ROWS,
     "clean_review_rows": CLEAN_REVIEW_ROWS,
     "rating_polarization": RATING_POLARIZATION,
+    "clean_reviews_and_meta": CLEAN_REVIEWS_AND_META,
+    "cleaned_products_roundtrip": CLEAN_REVIEWS_AND_META,
     "prolific_stock_reviewers": PROLIFIC_STOCK_REVIEWERS,
 }
