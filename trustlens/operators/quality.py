@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trustlens.functions.numbers import nan_to_null
 from trustlens.functions.text import clean_text, strip_whitespace, words
+from trustlens.session import materialize
 
 # The three sentiment classes.
 SENTIMENTS = ("positive", "negative", "neutral")
@@ -36,16 +37,18 @@ def content_quality(reviews: DataFrame, min_words: int = 5, text_col: str = "tex
 
     Word figures are computed where each row is read; rows are then counted
     per (product, text digest), so only digests and small numbers cross the
-    network. Text totals come from that one aggregate, and every figure is
-    weighted by row counts.
+    network. That aggregate is written once (it feeds both the text totals and
+    the per-product sums), and every figure is weighted by row counts.
     """
-    c = clean_text(text_col)
+    cleaned = reviews.select("parent_asin", clean_text(text_col).alias("_c"))
+    c = F.col("_c")
     w = words(c)
-    per_row = reviews.select(
+    per_row = cleaned.select(
         "parent_asin", F.unhex(F.sha2(c, 256)).alias("d"), (c != "").alias("nonempty"),
         F.size(w).alias("nw"),
         F.when(F.size(w) > 0, F.size(F.array_distinct(w)) / F.size(w)).alias("rich"))
-    pc_all = per_row.groupBy("parent_asin", "d", "nonempty", "nw", "rich").agg(F.count(F.lit(1)).alias("cnt"))
+    pc_all = materialize(per_row.groupBy("parent_asin", "d", "nonempty", "nw", "rich").agg(
+        F.count(F.lit(1)).alias("cnt")))
     per_text = pc_all.groupBy("d").agg(F.sum("cnt").alias("total"))
     pc = pc_all.where(F.col("parent_asin").isNotNull())
     j = pc.join(per_text, "d", "inner")
