@@ -1,0 +1 @@
+"""Column functions (Column -> Column) for text, numbers and lists."""

@@ -1,0 +1 @@
+"""DataFrame -> DataFrame building blocks: cleaning, features, scores and reports."""

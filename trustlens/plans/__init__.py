@@ -1,0 +1 @@
+"""Composed stages and end-to-end runs built from the operators."""

@@ -1,0 +1 @@
+"""Readers and writers: Parquet tables, delivered JSON lines, table sinks."""

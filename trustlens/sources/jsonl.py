@@ -127,7 +127,7 @@ def feed_lines_of(feed: DataFrame, prefix: str) -> DataFrame:
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw lines of (possibly gzipped) JSON-lines files with their file and a
     line sequence number that follows file order."""
-    df = spark.read.text(path).select(
-        F.col("value").alias("line"), F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"))
-    return df.withColumn("line_id", F.monotonically_increasing_id()).drop("_block")
+    df = spark.read.text(path).select(F.col("value").alias("line"), F.col("_metadata.file_name").alias("file_name"))
+    # Ids grow with the partition index and the position inside it; a gzipped
+    # file is one partition, so ids follow file order and are stable on recompute.
+    return df.withColumn("line_id", F.monotonically_increasing_id())
