@@ -14,7 +14,7 @@ from trustlens.config import DEFAULT, Settings
 from trustlens.operators import bundles
 from trustlens.operators.features import FEATURE_COLUMNS, finish_features, product_partials, \
     reviewer_partials, review_features
-from trustlens.operators.outliers import cap_at_quantile, flag_iqr, flag_zscore
+from trustlens.operators.outliers import flag_iqr
 from trustlens.operators.scoring import add_confidence_score, add_reliability_score
 from trustlens.plans.cleaning import clean_review_rows, first_catalog_records
 from trustlens.session import materialize
@@ -37,13 +37,22 @@ def review_population(reviews: DataFrame, meta: DataFrame, settings: Settings =
 
 def add_global_flags(products: DataFrame, settings: Settings = DEFAULT,
                      votes: str = "helpful_total", cap_votes: bool = True) -> DataFrame:
-    """Cap vote totals at their quantile, then flag IQR vote and z-score rating outliers."""
-    if cap_votes:
-        products = cap_at_quantile(products, votes, settings.helpful_cap_quantile, out="helpful_votes")
-    elif votes != "helpful_votes":
-        products = products.withColumn("helpful_votes", F.col(votes).cast("double"))
+    """Cap vote totals at their quantile, then flag IQR vote and z-score rating outliers.
+
+    The vote cap and the rating mean and spread come from one pass over the
+    product table; the quartiles of the capped votes need the cap, so they
+    take a second pass.
+    """
+    v = F.coalesce(F.col(votes).cast("double"), F.lit(0.0))
+    stats = products.select(F.struct(
+        F.percentile(v, settings.helpful_cap_quantile).alias("cap"),
+        F.avg("avg_rating").alias("m"),
+        F.stddev_pop("avg_rating").alias("s"),
+    ).alias("v")).scalar()
+    products = products.withColumn("helpful_votes", F.least(v, stats["cap"]) if cap_votes else v)
     products = flag_iqr(products, "helpful_votes", "helpful_outlier", settings.iqr_multiplier)
-    return flag_zscore(products, "avg_rating", "rating_outlier", settings.zscore_threshold)
+    z = F.try_divide(F.abs(F.col("avg_rating") - stats["m"]), stats["s"])
+    return products.withColumn("rating_outlier", F.coalesce(z > F.lit(settings.zscore_threshold), F.lit(False)))
 
 
 def features_from_rows(rows: DataFrame, keys: DataFrame | None, settings: Settings = DEFAULT) -> DataFrame:
