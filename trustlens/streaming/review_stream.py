@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from trustlens.config import DEFAULT, Settings
 from trustlens.functions.text import strip_whitespace, to_text
 
 # Raw review line schema, as delivered.
