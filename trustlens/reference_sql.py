@@ -437,6 +437,46 @@ SELECT parent_asin, user_id, user_rating, review_text, date_reviewed, verified_p
        coalesce(p, 0.0) AS product_price, coalesce(rating_number, 0) AS total_ratings, p IS NULL AS price_unavailable
 FROM j, cap"""
 
+def _json_field(kind: str, field: str) -> str:
+    t = f"json_type(j, '$.{field}')"
+    if kind == "string":
+        return f"CASE WHEN {t} = 'VARCHAR' THEN json_extract_string(j, '$.{field}') END"
+    if kind == "int":
+        return f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(j, '$.{field}') AS BIGINT) END"
+    if kind == "double":
+        return f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.{field}') AS DOUBLE) END"
+    if kind == "bool":
+        return f"CASE WHEN {t} = 'BOOLEAN' THEN CAST(json_extract(j, '$.{field}') AS BOOLEAN) END"
+    if kind == "list":
+        return f"CASE WHEN {t} = 'ARRAY' THEN CAST(json_extract(j, '$.{field}') AS VARCHAR[]) END"
+    raise ValueError(kind)
+
+
+_JSON_LINES = """
+WITH l AS (SELECT line_id, file_name, ltrim(line, chr(65279)) AS j FROM feed_lines WHERE starts_with(file_name, '{prefix}')),
+ok AS (SELECT * FROM l WHERE json_valid(j) AND json_type(j) = 'OBJECT')
+"""
+
+INGEST_REVIEW_JSON = _JSON_LINES.format(prefix="reviews-") + f"""
+SELECT line_id, file_name, {_json_field("string", "parent_asin")} AS parent_asin,
+       {_json_field("string", "user_id")} AS user_id,
+       coalesce({_json_field("double", "rating")}, {_decimal(_json_field("string", "rating"))}) AS user_rating,
+       {_json_field("string", "text")} AS review_text, {_json_field("list", "images")} AS images_link,
+       {_json_field("int", "timestamp")} AS date_reviewed, {_json_field("bool", "verified_purchase")} AS verified_purchases,
+       {_json_field("int", "helpful_vote")} AS helpful_votes
+FROM ok"""
+
+INGEST_META_JSON = _JSON_LINES.format(prefix="meta-") + f"""
+SELECT line_id, file_name, {_json_field("string", "parent_asin")} AS parent_asin,
+       {_json_field("string", "main_category")} AS main_category, {_json_field("string", "title")} AS product_title,
+       {_json_field("double", "average_rating")} AS average_rating, {_json_field("int", "rating_number")} AS total_ratings,
+       {_json_field("list", "features")} AS product_features, {_json_field("list", "images")} AS product_images,
+       {_json_field("string", "store")} AS product_store,
+       CASE WHEN json_type(j, '$.price') = 'VARCHAR' THEN json_extract_string(j, '$.price')
+            WHEN json_type(j, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.price') AS VARCHAR)
+       END AS product_price
+FROM ok"""
+
 # Query name -> reference SQL.
 ORACLE_SQL: dict[str, str] = {
     "clipped_verified_ratio": CLIPPED_VERIFIED_RATIO,
@@ -488,6 +528,8 @@ ORACLE_SQL: dict[str, str] = {
     "clean_review_rows": CLEAN_REVIEW_ROWS,
     "rating_polarization": RATING_POLARIZATION,
     "clean_reviews_and_meta": CLEAN_REVIEWS_AND_META,
+    "ingest_review_json": INGEST_REVIEW_JSON,
+    "ingest_meta_json": INGEST_META_JSON,
     "cleaned_products_roundtrip": CLEAN_REVIEWS_AND_META,
     "prolific_stock_reviewers": PROLIFIC_STOCK_REVIEWERS,
 }
