@@ -477,6 +477,19 @@ SELECT line_id, file_name, {_json_field("string", "parent_asin")} AS parent_asin
        END AS product_price
 FROM ok"""
 
+# Components as the smallest product reachable through shared reviewers
+# (reachability closure; its size grows with the square of the largest component).
+REVIEWER_PRODUCT_COMPONENTS = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT parent_asin AS p, user_id AS u FROM reviews WHERE parent_asin IS NOT NULL AND user_id IS NOT NULL),
+pp AS (SELECT DISTINCT a.p AS x, b.p AS y FROM e a JOIN e b ON a.u = b.u),
+reach(x, y) AS (
+  SELECT DISTINCT parent_asin, parent_asin FROM reviews WHERE parent_asin IS NOT NULL
+  UNION
+  SELECT r.x, pp.y FROM reach r JOIN pp ON r.y = pp.x),
+comp AS (SELECT x AS parent_asin, min(y) AS component FROM reach GROUP BY x)
+SELECT parent_asin, component, count(*) OVER (PARTITION BY component) AS component_products FROM comp"""
+
 # Query name -> reference SQL.
 ORACLE_SQL: dict[str, str] = {
     "clipped_verified_ratio": CLIPPED_VERIFIED_RATIO,
@@ -530,6 +543,7 @@ ORACLE_SQL: dict[str, str] = {
     "clean_reviews_and_meta": CLEAN_REVIEWS_AND_META,
     "ingest_review_json": INGEST_REVIEW_JSON,
     "ingest_meta_json": INGEST_META_JSON,
+    "reviewer_product_components": REVIEWER_PRODUCT_COMPONENTS,
     "cleaned_products_roundtrip": CLEAN_REVIEWS_AND_META,
     "prolific_stock_reviewers": PROLIFIC_STOCK_REVIEWERS,
 }
