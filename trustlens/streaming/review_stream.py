@@ -77,7 +77,7 @@ def clean_review_stream(stream: DataFrame) -> DataFrame:
 
     The key is the reviewer and the exact text (NULL text read as ''); the
     state remembers each key's first sequence, so a repeat arriving in any
-    later batch is never emitted. Text is keyed by its SHA-256 digest to keep
+    later batch is never emitted. Text is keyed by its 32-byte SHA-256 digest to keep
     the state small.
     """
     rows = stream.select(
@@ -86,7 +86,7 @@ def clean_review_stream(stream: DataFrame) -> DataFrame:
         F.coalesce(F.col("images"), F.array().cast("array<string>")).alias("images_link"),
         "timestamp", F.col("verified_purchase").alias("verified_purchases"),
         F.col("helpful_vote").alias("helpful_votes"),
-    ).withColumn("_text_key", F.sha2("review_text", 256))
+    ).withColumn("_text_key", F.unhex(F.sha2("review_text", 256)))
     kept = rows.groupBy("user_id", "_text_key").applyInPandasWithState(
         _keep_first, CLEAN_SCHEMA, "first_seq bigint", "append", GroupStateTimeout.NoTimeout)
     return kept.select(
