@@ -490,6 +490,34 @@ reach(x, y) AS (
 comp AS (SELECT x AS parent_asin, min(y) AS component FROM reach GROUP BY x)
 SELECT parent_asin, component, count(*) OVER (PARTITION BY component) AS component_products FROM comp"""
 
+_FEATURE_LIST = """review_count, verified_purchases, verified_ratio, avg_rating, rating_std, rating_skew,
+       rating_kurtosis, review_age_days, recent_review_ratio, review_velocity, unique_users,
+       user_products_reviewed, repeat_reviewer_ratio, helpful_votes, helpful_outlier, rating_outlier"""
+
+_CATALOG_FIELDS = f"""
+  SELECT parent_asin,
+         CASE WHEN length(t) > 50 THEN substr(t, 1, 47) || '...' ELSE t END AS product_title,
+         coalesce(p, 0.0) AS product_price, p IS NULL AS price_unavailable,
+         coalesce(rating_number, 0) AS total_ratings, st
+  FROM (SELECT *, {_strip("coalesce(title, 'Unknown Product')")} AS t,
+               {_title(_strip("coalesce(store, 'Unknown Brand')"))} AS st, {_decimal("price")} AS p
+        FROM first_meta)"""
+
+# Scoring the cleaned product table: catalogue fields use the built-in aliases only.
+SCORE_CLEANED_PRODUCTS = _FEATURES + f""",
+cat AS ({_CATALOG_FIELDS})
+SELECT s.parent_asin, c.product_title,
+       CASE c.st WHEN 'Loreal Paris' THEN 'L''Oreal' WHEN 'LOREAL' THEN 'L''Oreal' ELSE c.st END AS product_store,
+       c.product_price, c.price_unavailable, c.total_ratings, {_FEATURE_LIST}, confidence_score, reliability_score
+FROM scored s JOIN cat c USING (parent_asin)"""
+
+# The end-to-end run's scored table: catalogue fields use the alias table too.
+REVIEW_RELIABILITY_RUN = _FEATURES + f""",
+cat AS ({_CATALOG_FIELDS})
+SELECT s.parent_asin, {_FEATURE_LIST}, confidence_score, reliability_score, c.product_title,
+       b.product_store, c.product_price, c.price_unavailable, c.total_ratings
+FROM scored s JOIN cat c USING (parent_asin) JOIN brands b USING (parent_asin)"""
+
 # Query name -> reference SQL.
 ORACLE_SQL: dict[str, str] = {
     "clipped_verified_ratio": CLIPPED_VERIFIED_RATIO,
@@ -544,6 +572,8 @@ ORACLE_SQL: dict[str, str] = {
     "ingest_review_json": INGEST_REVIEW_JSON,
     "ingest_meta_json": INGEST_META_JSON,
     "reviewer_product_components": REVIEWER_PRODUCT_COMPONENTS,
+    "score_cleaned_products": SCORE_CLEANED_PRODUCTS,
+    "review_reliability_run": REVIEW_RELIABILITY_RUN,
     "cleaned_products_roundtrip": CLEAN_REVIEWS_AND_META,
     "prolific_stock_reviewers": PROLIFIC_STOCK_REVIEWERS,
 }
