@@ -518,6 +518,15 @@ SELECT s.parent_asin, {_FEATURE_LIST}, confidence_score, reliability_score, c.pr
        b.product_store, c.product_price, c.price_unavailable, c.total_ratings
 FROM scored s JOIN cat c USING (parent_asin) JOIN brands b USING (parent_asin)"""
 
+DASHBOARD_REFRESH = _FEATURES + """
+SELECT 'brand_confidence' AS "table", count(DISTINCT product_store) AS rows FROM scored_brand
+UNION ALL
+SELECT 'reliability_breakdown', count(DISTINCT product_store) FROM scored_brand
+UNION ALL
+SELECT 'example_review_badges', count(*) FROM (
+  SELECT row_number() OVER (PARTITION BY parent_asin ORDER BY hv DESC, review_seq) AS rk
+  FROM pop JOIN scored USING (parent_asin)) WHERE rk <= 3"""
+
 # Query name -> reference SQL.
 ORACLE_SQL: dict[str, str] = {
     "clipped_verified_ratio": CLIPPED_VERIFIED_RATIO,
@@ -574,6 +583,7 @@ ORACLE_SQL: dict[str, str] = {
     "reviewer_product_components": REVIEWER_PRODUCT_COMPONENTS,
     "score_cleaned_products": SCORE_CLEANED_PRODUCTS,
     "review_reliability_run": REVIEW_RELIABILITY_RUN,
+    "dashboard_refresh": DASHBOARD_REFRESH,
     "cleaned_products_roundtrip": CLEAN_REVIEWS_AND_META,
     "prolific_stock_reviewers": PROLIFIC_STOCK_REVIEWERS,
 }
