@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trustlens.llm import langid, secrets
+from trustlens.llm import bpe, langid, secrets
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,6 +18,11 @@ def _span_text(spans):
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def default_rank_file() -> str:
+    """The multilingual rank file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
 def _of_kinds(kinds: list[str]):
     return F.filter("spans", lambda s: s["kind"].isin(kinds))
 
@@ -36,3 +43,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "held_out", F.crc32(F.col("doc_id").cast("string")) % 3 == 1)
     model = langid.fit(docs.where(~F.col("held_out")))
     return langid.identify(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def document_tokens(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
+    """Token counts of every document, with digests of its ids and of the bytes they decode to."""
+    ranks = rank_file or default_rank_file()
+    encoded = bpe.encode(_table(spark, data_dir, "documents").select("doc_id", "text"), ranks).drop("text")
+    return bpe.decode(encoded, ranks).select(
+        "doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
