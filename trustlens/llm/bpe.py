@@ -165,8 +165,10 @@ class Vocabulary:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
 
-#: Built once in each Python worker and used by all its tasks.
-vocabulary = lru_cache(maxsize=2)(Vocabulary)
+@lru_cache(maxsize=2)
+def vocabulary(rank_file: bytes) -> Vocabulary:
+    """Built once in each Python worker and used by all its tasks."""
+    return Vocabulary(rank_file)
 
 
 def encode(docs: DataFrame, rank_file: str, text_col: str = "text", out: str = "tokens",
