@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trustlens.llm import bpe, langid, secrets
+from trustlens.llm import bpe, langid, neardup, secrets
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,3 +52,8 @@ def document_tokens(spark: SparkSession, data_dir: str, rank_file: str | None =
     return bpe.decode(encoded, ranks).select(
         "doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of exact and near copies among the documents, one of each kept."""
+    return neardup.near_duplicates(_table(spark, data_dir, "documents"))
