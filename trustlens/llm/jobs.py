@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trustlens.llm import bpe, langid, neardup, secrets
+from trustlens.llm import bpe, langid, neardup, quality, secrets, urls
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,6 +18,15 @@ def _span_text(spans):
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+URL_RULES = [
+    urls.UrlRule("allow", "com"),
+    urls.UrlRule("block", "example.com", "/en/"),
+    urls.UrlRule("allow", "www.example.com", "/en/"),
+    urls.UrlRule("block", "net", "/es/"),
+    urls.UrlRule("block", "net", "/fr/"),
+]
+
+
 def default_rank_file() -> str:
     """The multilingual rank file in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
@@ -57,3 +66,29 @@ def document_tokens(spark: SparkSession, data_dir: str, rank_file: str | None =
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of exact and near copies among the documents, one of each kept."""
     return neardup.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its url.
+
+    Labelled outcomes come from ``labels``: the number in a page's path is the
+    document made from it. A page is good if that document is of high quality
+    and not toxic; one without either label doesn't count.
+    """
+    pages = _table(spark, data_dir, "pages").select("page_id", "url")
+    document = F.regexp_extract(urls.path(F.col("url")), r"/(\d{1,18})(?:\.html|/)?$", 1)
+    labels = _table(spark, data_dir, "labels").select(
+        F.col("doc_id").cast("string").alias("document"), ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
+    outcomes = pages.select(urls.host(F.col("url")).alias("host"), document.alias("document")).join(labels, "document")
+    return urls.judge_urls(pages, outcomes, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "share")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counting rules and the trusted-text score of every document.
+
+    Documents labelled as high quality and not toxic are the trusted ones.
+    """
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    trusted = _table(spark, data_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id")
+    judged = quality.judge_quality(docs, quality.log_ratios(docs, trusted))
+    return judged.select("doc_id", *quality.COUNTS, "ratio", "base_failed", "kept")

@@ -1,8 +1,8 @@
-"""Words and word shingles of whole texts.
+"""Words of whole texts as column expressions.
 
 A word is a longest run of characters other than the ASCII white space
-``\\x20\\x09-\\x0D``; every other character, no-break spaces included,
-belongs to a word.
+``\\x20\\x09-\\x0D`` (what ``\\s`` matches here); every other character,
+no-break spaces included, belongs to a word.
 """
 
 from __future__ import annotations
@@ -10,17 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WHITE = "\t\n\x0b\x0c\r "
-
 
 def words(text: Column) -> Column:
     """The words of ``text`` in order; none for a null text."""
-    spaced = F.translate(F.coalesce(text, F.lit("")), WHITE[:-1], " " * 5)
-    return F.array_remove(F.split(spaced, " "), "")
-
-
-def word_count(text: Column) -> Column:
-    return F.size(words(text)).cast("long")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\s+"), "")
 
 
 def let(value: Column, body) -> Column:
