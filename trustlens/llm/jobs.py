@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trustlens.llm import bpe, langid, neardup, quality, secrets, urls
+from trustlens.llm import bpe, langid, mixing, neardup, quality, secrets, urls
+from trustlens.llm.words import words
+from trustlens.session import materialize
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -92,3 +94,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     trusted = _table(spark, data_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id")
     judged = quality.judge_quality(docs, quality.log_ratios(docs, trusted))
     return judged.select("doc_id", *quality.COUNTS, "ratio", "base_failed", "kept")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the training mix uses each document, and when first; sorted by that position."""
+    docs = materialize(_table(spark, data_dir, "documents").select(
+        "doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size")))
+    targets = materialize(mixing.source_targets(docs))
+    mixed = mixing.mix(docs, targets, mixing.ramp_schedule(targets))
+    return mixed.select("doc_id", "source", "size", "source_size", "target", "taken",
+                        F.get("positions", F.lit(0)).alias("position")).orderBy(F.col("position").asc_nulls_last(), "doc_id")
