@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trustlens.llm import bpe, langid, mixing, neardup, quality, secrets, urls
+from trustlens.llm import bpe, chat, langid, mixing, neardup, neighbours, quality, secrets, urls
 from trustlens.llm.words import words
 from trustlens.session import materialize
 
@@ -104,3 +104,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     mixed = mixing.mix(docs, targets, mixing.ramp_schedule(targets))
     return mixed.select("doc_id", "source", "size", "source_size", "target", "taken",
                         F.get("positions", F.lit(0)).alias("position")).orderBy(F.col("position").asc_nulls_last(), "doc_id")
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation rendered from each participant's perspective."""
+    return chat.perspectives(_table(spark, data_dir, "conversations"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors)
