@@ -1,24 +1,58 @@
 """From raw documents to token ids: the corpus preparation pipeline.
 
-Each stage takes ``(spark, docs, sf_dir)``; its result is written as Parquet
-and read again as the next stage's documents.
+Each stage takes ``(spark, docs, sf_dir)`` and works on all documents that the
+one before it kept; its result is written as Parquet and read again as the next
+stage's documents. All stages but the last return the columns of ``documents``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trustlens.llm import secrets
+from trustlens.llm import bpe, langid, mixing, neardup, secrets
+from trustlens.llm.jobs import default_rank_file
+from trustlens.llm.words import words
 from trustlens.session import materialize
 
 
+def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Set ``lang`` to the predicted language; documents without an accepted one go."""
+    found = langid.identify(docs, langid.fit(docs))
+    return found.where("accepted").withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of exact and near copies stays."""
+    groups = neardup.near_duplicates(docs)
+    return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+
+
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by its kind."""
-    return secrets.redact_secrets(docs)
+    """Replace every secret in the texts by its kind."""
+    return secrets.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Repeat or leave out documents to meet each source's target, in training order."""
+    sized = docs.withColumn("_size", F.size(words(F.col("text"))).cast("long"))
+    targets = materialize(mixing.source_targets(sized, size_col="_size"))
+    mixed = mixing.mix(sized, targets, mixing.ramp_schedule(targets), size_col="_size")
+    return mixed.withColumn("_position", F.explode("positions")).orderBy("_position", "doc_id").select(*docs.columns)
+
+
+def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Each document's packed token ids and their number; every file keeps its training order."""
+    encoded = bpe.encode(docs, default_rank_file())
+    return encoded.select("doc_id", "lang", "source", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), "tokens")
 
 
 STAGES = [
+    ("language identification", identify_languages),
+    ("near duplicates", drop_near_duplicates),
     ("secret scans", remove_secrets),
+    ("source mixing", mix_sources),
+    ("tokenization", tokenize),
 ]
 
 
