@@ -30,8 +30,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 NO_PAIR = 1 << 62
 PLACE = (1 << 32) - 1
 SHORT = 64
-GROUP_CHARS = 1 << 21
-CACHED_PIECES = 400_000
+GROUP_CHARS = 1 << 19
+CACHED_PIECES = 200_000
+SIDE_BY_SIDE = 1 << 12
 
 
 class Vocabulary:
@@ -50,7 +51,7 @@ class Vocabulary:
         self.pair_ranks = np.array([self.pairs[k] for k in self.pair_keys.tolist()], dtype=np.int64)
         self.packed: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str], pattern: str) -> Iterator[bytes]:
+    def encode(self, texts: Iterable[str], pattern: str) -> Iterator[bytes]:
         """Packed ids of each text."""
         cut, group, held = regex.compile(pattern), [], 0
         for text in texts:
@@ -82,8 +83,8 @@ class Vocabulary:
             else:
                 by_width.setdefault(max(4, 1 << (len(raw) - 1).bit_length()), []).append((piece, raw))
         for width, found in by_width.items():
-            for a in range(0, len(found), 1 << 15):
-                part = found[a:a + (1 << 15)]
+            for a in range(0, len(found), SIDE_BY_SIDE):
+                part = found[a:a + SIDE_BY_SIDE]
                 self.packed.update(zip([p for p, _ in part], self.merge_many([r for _, r in part], width)))
 
     def merge(self, raw: bytes) -> list[int]:
@@ -182,7 +183,7 @@ def encode(docs: DataFrame, rank_file: str, text_col: str = "text", out: str = "
 
     @F.arrow_udf(T.BinaryType())
     def tokens(texts: pa.Array) -> pa.Array:
-        return pa.array(vocabulary(ranks).encode([t or "" for t in texts.to_pylist()], pattern), pa.binary())
+        return pa.array(vocabulary(ranks).encode((t.as_py() or "" for t in texts), pattern), pa.binary())
 
     return docs.withColumn(out, tokens.asNondeterministic()(F.col(text_col)))
 
@@ -195,6 +196,6 @@ def decode(encoded: DataFrame, rank_file: str, tokens_col: str = "tokens", out:
     @F.arrow_udf(T.BinaryType())
     def text_bytes(tokens: pa.Array) -> pa.Array:
         known = vocabulary(ranks)
-        return pa.array((None if t is None else known.decode(t) for t in tokens.to_pylist()), pa.binary())
+        return pa.array((known.decode(t.as_py()) if t.is_valid else None for t in tokens), pa.binary())
 
     return encoded.withColumn(out, text_bytes.asNondeterministic()(F.col(tokens_col)))
