@@ -87,7 +87,7 @@ class Model(NamedTuple):
             if k > 1:
                 place, hit = _find(order.contexts, hashes[k - 2][at - 1])
                 out[at[hit]] += order.backoff[place[hit]]
-        out[at] += self.floor
+        out[at] += self.orders[0].backoff[0] + self.floor
         return out[ORDER - 1:]
 
     def cross_entropies(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -215,7 +215,7 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", doc
     usual = np.array([np.median(lowest[best == k]) if (best == k).any() else np.median(lowest)
                       for k in range(len(languages))])
     excess = _excess(lowest, usual[best], size)[size > 1]
-    return model._replace(usual=usual, limit=slack * max(float(excess.max(initial=0.0)), 1.0))
+    return model._replace(usual=usual, limit=slack * float(excess.max(initial=5.0)))
 
 
 PREDICTION = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
