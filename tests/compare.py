@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("reviews", "product_meta", "review_labels", "store_aliases", "feed_lines")
+TABLES = ("reviews", "product_meta", "review_labels", "store_aliases", "feed_lines", "new_reviews")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

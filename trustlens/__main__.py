@@ -7,6 +7,7 @@ ends in ``.jsonl``/``.jsonl.gz`` or ``--json`` is given.
 from __future__ import annotations
 
 import argparse
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,15 @@ from trustlens.config import Settings
 from trustlens.plans import runs
 from trustlens.session import build_session
 from trustlens.sources import jsonl
+from trustlens.sources.sinks import write_table
 
 
-def _read(spark: SparkSession, path: str, kind: str, as_json: bool) -> DataFrame:
+def _read(spark: SparkSession, path: str, kind: str, as_json: bool, out: str) -> DataFrame:
+    """The table at ``path``; lines that can't be read go to a new folder in ``out``/quarantine."""
     if as_json or ".jsonl" in path:
         lines = jsonl.read_json_lines(spark, path)
-        rows, _ = jsonl.ingest_lines(lines, kind, keep=("line_id",))
+        rows, bad = jsonl.ingest_lines(lines, kind, keep=("line_id",))
+        write_table(bad.select("line_id", "file_name", "line"), f"{out.rstrip('/')}/quarantine/{kind}-{uuid.uuid4().hex[:12]}")
         seq = "review_seq" if kind == "review" else "meta_seq"
         rows = rows.withColumnRenamed("line_id", seq)
         if kind == "review":
@@ -40,7 +44,7 @@ def main(argv=None) -> None:
     p.add_argument("--meta", required=True)
     p.add_argument("--aliases")
     p.add_argument("--out", required=True)
-    p.add_argument("--as-of", help="reference instant, ISO format, UTC (default 2023-10-01)")
+    p.add_argument("--as-of", help="reference instant, ISO format, UTC unless it has an offset (default 2023-10-01)")
     p.add_argument("--json", action="store_true", help="inputs are JSON lines")
     p.add_argument("--master", default=None)
     a = p.parse_args(argv)
@@ -48,9 +52,10 @@ def main(argv=None) -> None:
     spark = build_session(master=a.master) if a.master else SparkSession.builder.getOrCreate()
     settings = Settings()
     if a.as_of:
-        settings = settings.with_(as_of=datetime.fromisoformat(a.as_of).replace(tzinfo=timezone.utc))
-    reviews = _read(spark, a.reviews, "review", a.json)
-    meta = _read(spark, a.meta, "meta", a.json)
+        as_of = datetime.fromisoformat(a.as_of)
+        settings = settings.with_(as_of=as_of.astimezone(timezone.utc) if as_of.tzinfo else as_of.replace(tzinfo=timezone.utc))
+    reviews = _read(spark, a.reviews, "review", a.json, a.out)
+    meta = _read(spark, a.meta, "meta", a.json, a.out)
     aliases = spark.read.parquet(a.aliases) if a.aliases else None
     if a.command == "run":
         out = runs.review_reliability_run(spark, reviews, meta, a.out, aliases, settings)

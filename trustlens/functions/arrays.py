@@ -46,8 +46,13 @@ def sum_list(c) -> Column:
 
 
 def clean_list_text(c) -> Column:
-    """Plain-text cleaning of every element; a missing list gives []."""
-    decoded = unescape_html_list(F.transform(_col(c), remove_markup))
+    """Plain-text cleaning of every element; a missing list gives [].
+
+    Only lists in which some element has an '&' cross to Python.
+    """
+    plain = F.transform(_col(c), remove_markup)
+    coded = F.exists(plain, lambda x: F.coalesce(x.contains("&"), F.lit(False)))
+    decoded = F.coalesce(unescape_html_list(F.when(coded, plain)), plain)
     return F.coalesce(
         F.transform(decoded, finish_text),
         F.array().cast("array<string>"),

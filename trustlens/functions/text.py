@@ -39,7 +39,8 @@ _TITLE_RUNS = f"[{_CASED}]+|[^{_CASED}]+"
 # Markup removed before character references are decoded.
 _COMMENT = r"(?s)<!--.*?-->"
 _RAW_BLOCKS = r"(?is)<(script|style|template)\b[^>]*>.*?</\1\s*>"
-_TAG = r"<[A-Za-z/!?][^>]*>"
+# A quoted attribute value may hold '>'; a tag with an unpaired quote ends at the first '>'.
+_TAG = r"""<[A-Za-z/!?](?:[^>"']++|"[^"]*+"|'[^']*+')*+>|<[A-Za-z/!?][^>]*>"""
 
 
 def _col(c) -> Column:

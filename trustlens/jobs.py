@@ -9,20 +9,24 @@ produce a durable table write it under the session's work folder
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trustlens.config import DEFAULT, Settings
 from trustlens.functions.arrays import clean_list_text
+from trustlens.functions.numbers import nan_to_null
 from trustlens.functions.text import clean_text as clean_text_col
 from trustlens.functions.text import remove_special_chars as remove_special_chars_col
 from trustlens.operators import approx, bundles, cleaning, graph, quality, refinement, reports, similarity
-from trustlens.operators import validation
+from trustlens.operators import signals, validation
 from trustlens.operators import joins
+from trustlens.operators.features import review_features
 from trustlens.operators.outliers import cap_at_quantile
 from trustlens.plans import cleaning as clean_plan
 from trustlens.plans import scoring as score_plan
-from trustlens.session import new_output_dir
+from trustlens.session import materialize, new_output_dir
 from trustlens.sources import jsonl
 from trustlens.sources.sinks import roundtrip, write_table
 from trustlens.sources.tables import load_table, rename_meta, rename_reviews
@@ -128,9 +132,7 @@ def clean_review_rows(spark: SparkSession, data_dir: str, settings: Settings = D
 def clean_reviews_and_meta(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """The cleaned product table (written, sorted by product key)."""
     df = clean_plan.clean_reviews_and_meta(_reviews(spark, data_dir), _meta(spark, data_dir), settings)
-    path = new_output_dir(spark, "clean_reviews_and_meta")
-    write_table(df.orderBy("parent_asin"), path)
-    return spark.read.parquet(path)
+    return _written(spark, df, "clean_reviews_and_meta").orderBy("parent_asin")
 
 
 def cleaned_products_roundtrip(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -194,17 +196,17 @@ def aggregate_meta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collapse_to_number(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bundled verified flags counted, vote totals as whole numbers."""
-    b = bundles.aggregate_reviews(_raw_bundle_rows(spark, data_dir),
-                                  columns=("verified_purchases",))
-    return bundles.collapse_to_number(b, ["verified_purchases", "helpful_votes"]).select(
-        "parent_asin", "verified_purchases", "helpful_votes")
+    """Verified reviews and helpful votes of every product as whole numbers."""
+    verified = F.coalesce(F.col("verified_purchase"), F.lit(False))
+    return _reviews(spark, data_dir).where(F.col("parent_asin").isNotNull()).groupBy("parent_asin").agg(
+        F.count_if(verified).alias("verified_purchases"),
+        F.sum(F.coalesce(F.col("helpful_vote"), F.lit(0))).cast("long").alias("helpful_votes"))
 
 
 def explode_review_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bundled rating lists back to one row per rating with its position."""
-    b = bundles.aggregate_reviews(_raw_bundle_rows(spark, data_dir), columns=("user_rating",))
-    return bundles.explode_bundle(b, "user_rating")
+    """Every rating with its position among its product's reviews, in file order."""
+    rows = rename_reviews(_reviews(spark, data_dir))
+    return bundles.review_positions(rows).select("parent_asin", "pos", nan_to_null("user_rating").alias("user_rating"))
 
 
 def join_reviews_meta(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -471,11 +473,15 @@ def ingest_meta_json(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- composed runs
 
 def score_cleaned_products(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """The scoring stage on the cleaned product table handed over as Parquet
-    (written): bundles exploded to reviews, features, flags and both scores."""
-    cleaned = clean_plan.clean_reviews_and_meta(_reviews(spark, data_dir), _meta(spark, data_dir), settings)
-    handed = roundtrip(cleaned, new_output_dir(spark, "cleaned_products"))
-    return _written(spark, score_plan.score_cleaned_products(handed, settings), "scored_products")
+    """The scoring stage (written) on cleaned tables handed over as Parquet:
+    review rows and one row per product become features, flags and both scores."""
+    rows = clean_review_rows(spark, data_dir, settings)
+    catalog = _written(spark, clean_plan.clean_catalog_records(_meta(spark, data_dir), None, settings), "clean_catalog_records")
+    feats = score_plan.features_from_rows(rows, catalog.select("parent_asin"), settings)
+    carried = ["product_title", "product_store", "product_price", "price_unavailable", "total_ratings"]
+    scored = score_plan.score_products(feats, settings).join(catalog.select("parent_asin", *carried), "parent_asin")
+    return _written(spark, scored.select("parent_asin", *carried, *score_plan.PRODUCT_FEATURE_COLUMNS[1:],
+                                         "confidence_score", "reliability_score"), "scored_products")
 
 
 def review_reliability_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -515,3 +521,59 @@ def rating_polarization(spark: SparkSession, data_dir: str) -> DataFrame:
 def prolific_stock_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequent reviewers with their five-star and stock-text shares."""
     return reports.prolific_stock_reviewers(_reviews(spark, data_dir))
+
+
+def refine_products(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """One refined row per scored product: brand, ratios, capped votes, baseline confidence, price and flags."""
+    first = clean_plan.first_catalog_records(_meta(spark, data_dir)).select("parent_asin", "product_store", "product_price")
+    features = review_features(clean_plan.clean_review_rows(_reviews(spark, data_dir), settings), settings)
+    products = materialize(features.withColumnRenamed("helpful_total", "helpful_votes").join(first, "parent_asin"))
+    return refinement.refine_products(products, settings, _aliases(spark, data_dir)).select(
+        "parent_asin", "product_store", "review_count", "verified_ratio", "helpful_votes", "confidence_score",
+        "product_price", "price_unavailable", "low_volume_flag", "recent_review_ratio", "review_velocity")
+
+
+def brand_normalized_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per brand confidence in [0, 1] over all reviews of its products."""
+    first = clean_plan.first_catalog_records(_meta(spark, data_dir)).select("parent_asin", "product_store")
+    brands = cleaning.normalize_brand(first, _aliases(spark, data_dir))
+    rows = _reviews(spark, data_dir).join(brands, "parent_asin").withColumn("parent_asin", F.col("product_store"))
+    rows = materialize(rows.select("review_seq", "parent_asin", "user_id", "rating", "text"))
+    volume = rows.groupBy("parent_asin").agg(F.count(F.lit(1)).alias("reviews"))
+    return volume.join(quality.normalized_confidence(rows, _labels(spark, data_dir)), "parent_asin").select(
+        F.col("parent_asin").alias("product_store"), "reviews", "diversity", "richness", "consistency", "normalized_confidence")
+
+
+def late_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, review lines that arrived long after later ones."""
+    return signals.late_review_lines(_reviews(spark, data_dir))
+
+
+def _delivered(spark, d) -> DataFrame:
+    """Reviews of all deliveries; later ones have higher sequence numbers."""
+    return _reviews(spark, d).unionByName(load_table(spark, d, "new_reviews"))
+
+
+def reviewer_burst_accounts(spark: SparkSession, data_dir: str, min_products: int = 5) -> DataFrame:
+    """Reviewers who give many products five stars within one day."""
+    return signals.reviewer_burst_accounts(_delivered(spark, data_dir), min_products)
+
+
+def verified_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per scored product, mean rating of verified minus other reviews."""
+    return signals.verified_gap(_population(spark, data_dir))
+
+
+def delivery_score_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT,
+                           after_as_of: datetime = datetime(2023, 11, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """Scores of every product before and after the next delivery; the scores after are also written."""
+    reviews, meta, everything = _reviews(spark, data_dir), _meta(spark, data_dir), _delivered(spark, data_dir)
+    scores = ["confidence_score", "reliability_score"]
+    before = score_plan.scored_products(reviews, meta, settings).select(
+        "parent_asin", F.col("review_count").alias("_old"), *[F.col(c).alias(f"{c.split('_')[0]}_before") for c in scores])
+    later = settings.with_(as_of=after_as_of)
+    after = _written(spark, score_plan.scored_products(everything, meta, later), "scored_products")
+    return after.join(before, "parent_asin", "left").select(
+        "parent_asin", "review_count", (F.col("review_count") - F.coalesce("_old", F.lit(0))).alias("added_reviews"),
+        "confidence_before", F.col("confidence_score").alias("confidence_after"),
+        "reliability_before", F.col("reliability_score").alias("reliability_after"))

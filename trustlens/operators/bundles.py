@@ -83,6 +83,22 @@ def aggregate_meta(meta: DataFrame, order_col: str = "meta_seq") -> DataFrame:
     )
 
 
+def review_positions(rows: DataFrame, order_col: str = "review_seq", span: int = 100_000) -> DataFrame:
+    """Rows of non-NULL products with ``pos``, their 1-based place in the product by ``order_col``.
+
+    Rows are numbered within stretches of ``span`` sequence numbers, and each
+    stretch starts after the rows before it, so a product with a large share of
+    all rows is numbered by many tasks.
+    """
+    rows = rows.where(F.col("parent_asin").isNotNull()).withColumn("_part", F.floor(F.col(order_col) / span))
+    before = Window.partitionBy("parent_asin").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("parent_asin", "_part").agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    place = F.row_number().over(Window.partitionBy("parent_asin", "_part").orderBy(order_col))
+    return rows.join(starts, ["parent_asin", "_part"]).withColumn("pos", (F.col("_before") + place).cast("int")).drop(
+        "_part", "_before")
+
+
 def explode_bundle(bundles: DataFrame, column: str = "user_rating", key: str = "parent_asin") -> DataFrame:
     """One row per list element (NULL elements included) with its 1-based ``pos``."""
     return bundles.select(key, F.posexplode(column).alias("pos", column)).withColumn(

@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 from trustlens.config import DEFAULT, Settings
 from trustlens.functions.numbers import parse_decimal
 from trustlens.functions.text import strip_whitespace, title_case, to_text
-from trustlens.operators.joins import join_bounded
 
 # Review defaults of the cleaning stage: empty text, empty image list.
 REVIEW_FILL = {"review_text": "", "images_link": []}
@@ -130,13 +129,11 @@ def meta_metrics(df: DataFrame) -> DataFrame:
 
 
 def normalize_brand(df: DataFrame, aliases: DataFrame | None = None, settings: Settings = DEFAULT,
-                    column: str = "product_store", max_alias_rows: int = 100_000) -> DataFrame:
+                    column: str = "product_store") -> DataFrame:
     """Store names: default for NULL, strip, title-case letter runs, then whole-value aliases.
 
     ``aliases`` (columns ``alias``, ``canonical``; alias unique) extends the
-    built-in pairs in ``settings.brand_aliases`` and wins over them. It is
-    joined with a broadcast only while its row count stays under
-    ``max_alias_rows``.
+    built-in pairs in ``settings.brand_aliases`` and wins over them.
     """
     if column not in df.columns:
         return df
@@ -151,7 +148,7 @@ def normalize_brand(df: DataFrame, aliases: DataFrame | None = None, settings: S
     if aliases is None:
         return out.withColumn(column, mapped)
     table = aliases.select(F.col("alias").alias("_alias"), F.col("canonical").alias("_canonical"))
-    joined = join_bounded(out, table, F.col(column) == F.col("_alias"), "left", max_alias_rows)
+    joined = out.join(table, F.col(column) == F.col("_alias"), "left")
     return joined.withColumn(column, F.coalesce(F.col("_canonical"), mapped)).drop(
         "_alias", "_canonical"
     )

@@ -36,11 +36,15 @@ def as_of_column(settings: Settings) -> Column:
     return F.timestamp_micros(F.lit(as_of_micros(settings)))
 
 
+def recent_cutoff(settings: Settings) -> Column:
+    """Reviews dated at or after this instant are recent."""
+    return F.timestamp_micros(F.lit(as_of_micros(settings) - settings.recent_days * _DAY_MICROS))
+
+
 def reviewer_partials(rows: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Level 1: additive partials per (product, reviewer)."""
     r = nan_to_null("user_rating")
     d = r - F.lit(_SHIFT)
-    cutoff = F.timestamp_micros(F.lit(as_of_micros(settings) - settings.recent_days * _DAY_MICROS))
     verified = F.coalesce(F.col("verified_purchases").cast("boolean"), F.lit(False))
     return rows.groupBy("parent_asin", "user_id").agg(
         F.count(F.lit(1)).alias("n"),
@@ -56,7 +60,7 @@ def reviewer_partials(rows: DataFrame, settings: Settings = DEFAULT) -> DataFram
         F.min_by(r, F.col("review_seq")).alias("first_rating"),
         F.sum(F.coalesce(F.col("helpful_votes").cast("double"), F.lit(0.0))).alias("helpful_total"),
         F.min("date_reviewed").alias("first_date"),
-        F.count_if(F.col("date_reviewed") >= cutoff).alias("recent"),
+        F.count_if(F.col("date_reviewed") >= recent_cutoff(settings)).alias("recent"),
     )
 
 

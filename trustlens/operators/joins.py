@@ -10,17 +10,6 @@ from pyspark.sql import functions as F
 from trustlens.functions.arrays import align_list
 
 
-def join_bounded(left: DataFrame, right: DataFrame, on, how: str = "left",
-                 max_rows: int = 1_000_000) -> DataFrame:
-    """Join, broadcasting ``right`` only when its row count is proven small.
-
-    The count runs once while the plan is built; above ``max_rows`` the join
-    is left to the planner (sort-merge with adaptive skew handling).
-    """
-    small = right.count() <= max_rows
-    return left.join(F.broadcast(right) if small else right, on, how)
-
-
 def join_reviews_meta(reviews: DataFrame, meta: DataFrame, on: str = "parent_asin") -> DataFrame:
     """Inner equi-join of per-product review and catalogue tables."""
     return reviews.join(meta, on, "inner")
@@ -30,14 +19,18 @@ def left_join_reviews_meta(reviews: DataFrame, meta: DataFrame, how: str = "left
                            on: str = "parent_asin") -> DataFrame:
     """Join where keys are equal or both NULL; clashing names get ``_x``/``_y``.
 
-    ``how`` picks the join type (left by default).
+    ``how`` picks the join type (left by default); the key is that of whichever
+    side has the row.
     """
     clash = (set(reviews.columns) & set(meta.columns)) - {on}
     lhs = reviews.withColumnsRenamed({c: f"{c}_x" for c in clash}) if clash else reviews
     rhs = meta.withColumnsRenamed({c: f"{c}_y" for c in clash}) if clash else meta
     rhs = rhs.withColumnRenamed(on, "_rkey")
     cond: Column = lhs[on].eqNullSafe(rhs["_rkey"])
-    return lhs.join(rhs, cond, how).drop("_rkey")
+    joined = lhs.join(rhs, cond, how)
+    if "_rkey" not in joined.columns:
+        return joined
+    return joined.withColumn(on, F.coalesce(on, "_rkey")).drop("_rkey")
 
 
 def align_list_columns(df: DataFrame, columns: Sequence[str], target_length: int, pad="") -> DataFrame:

@@ -1,15 +1,16 @@
 """End-to-end runs: the reliability run, the dashboard refresh and incremental rescoring.
 
 Each stage's table is committed by Spark's write protocol (a ``_SUCCESS``
-marker). Rerunning a run into the same output folder reuses every stage
-that already committed and recomputes the rest; all stages are
-deterministic, so a run stopped at any point and rerun gives the same
-tables. Nothing is ever deleted: an interrupted stage is rewritten into a
-new attempt folder next to the unfinished one.
+marker) under a fingerprint of the inputs' rows and the settings. Rerunning a run
+into the same output folder reuses every stage that committed for the same
+inputs and settings and recomputes the rest, so a stopped run resumes and a run
+on other reviews never returns old scores. Nothing is ever deleted: an
+interrupted stage is rewritten into a new attempt folder.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from trustlens.config import DEFAULT, Settings
 from trustlens.operators import reports
-from trustlens.operators.features import finish_features, product_partials, reviewer_partials
+from trustlens.operators.features import finish_features, product_partials, recent_cutoff, reviewer_partials
 from trustlens.plans import cleaning as clean_plan
 from trustlens.plans import scoring as score_plan
 from trustlens.session import materialize
@@ -29,46 +30,49 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def committed_attempt(spark: SparkSession, stage_dir: str) -> str | None:
-    """The first committed attempt folder of a stage, if any."""
+def fingerprint(settings: Settings, *tables: DataFrame | None) -> str:
+    """A digest of the settings and of all rows of ``tables``, in any order; one scan each."""
+    parts = [repr(settings)]
+    for t in tables:
+        if t is not None:
+            row = F.xxhash64(*t.columns).cast("decimal(38,0)")
+            parts += [t.schema.simpleString(), str(tuple(t.agg(F.count(F.lit(1)), F.sum(row)).first()))]
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:16]
+
+
+def committed_attempt(spark: SparkSession, stage_dir: str, key: str) -> str | None:
+    """The first committed attempt folder of a stage for the inputs ``key`` stands for, if any."""
     fs, p, jvm = _fs(spark, stage_dir)
     if not fs.exists(p):
         return None
     names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
     for n in names:
-        if n.startswith("attempt=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{stage_dir}/{n}/_SUCCESS")):
+        if n.startswith(f"attempt={key}-") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{stage_dir}/{n}/_SUCCESS")):
             return f"{stage_dir}/{n}"
     return None
 
 
-def write_stage(spark: SparkSession, build, stage_dir: str) -> DataFrame:
-    """Reuse the stage's committed table, or build and commit a new attempt."""
-    done = committed_attempt(spark, stage_dir)
+def write_stage(spark: SparkSession, build, stage_dir: str, key: str) -> DataFrame:
+    """Reuse the stage's table committed for ``key``, or build and commit a new attempt."""
+    done = committed_attempt(spark, stage_dir, key)
     if done is None:
-        done = f"{stage_dir}/attempt={uuid.uuid4().hex[:12]}"
+        done = f"{stage_dir}/attempt={key}-{uuid.uuid4().hex[:12]}"
         build().write.parquet(done)
     return spark.read.parquet(done)
 
 
 def review_reliability_run(spark: SparkSession, reviews: DataFrame, meta: DataFrame, out_dir: str,
-                           aliases: DataFrame | None = None, settings: Settings = DEFAULT,
-                           bundles: bool = True) -> dict[str, DataFrame]:
+                           aliases: DataFrame | None = None, settings: Settings = DEFAULT) -> dict[str, DataFrame]:
     """Raw tables to committed cleaned and scored tables.
 
-    Stages: cleaned review rows, cleaned catalogue records, cleaned products
-    (bundles, when ``bundles``), scored products. Scoring reads the cleaned
-    review rows, never the bundles, so a very popular product is never one
-    giant row on the scoring path.
+    Stages: cleaned review rows, cleaned catalogue records, scored products. A
+    product's reviews stay rows throughout, however many it has.
     """
-    out = out_dir.rstrip("/")
-    rows = write_stage(spark, lambda: clean_plan.clean_review_rows(reviews, settings), f"{out}/clean_review_rows")
+    out, key = out_dir.rstrip("/"), fingerprint(settings, reviews, meta, aliases)
+    rows = write_stage(spark, lambda: clean_plan.clean_review_rows(reviews, settings), f"{out}/clean_review_rows", key)
     catalog = write_stage(spark, lambda: clean_plan.clean_catalog_records(meta, aliases, settings),
-                          f"{out}/clean_catalog_records")
+                          f"{out}/clean_catalog_records", key)
     result = {"clean_review_rows": rows, "clean_catalog_records": catalog}
-    if bundles:
-        result["cleaned_products"] = write_stage(
-            spark, lambda: clean_plan.clean_reviews_and_meta(reviews, meta, settings, aliases),
-            f"{out}/cleaned_products")
 
     def scored():
         keys = catalog.select("parent_asin")
@@ -77,25 +81,25 @@ def review_reliability_run(spark: SparkSession, reviews: DataFrame, meta: DataFr
                              "price_unavailable", "total_ratings")
         return score_plan.score_products(feats, settings).join(cat, "parent_asin", "inner")
 
-    result["scored_products"] = write_stage(spark, scored, f"{out}/scored_products")
+    result["scored_products"] = write_stage(spark, scored, f"{out}/scored_products", key)
     return result
 
 
 def dashboard_refresh(spark: SparkSession, reviews: DataFrame, meta: DataFrame, aliases: DataFrame | None,
                       out_dir: str, settings: Settings = DEFAULT) -> dict[str, DataFrame]:
     """The three dashboard tables from one scoring run (scores computed once)."""
-    out = out_dir.rstrip("/")
-    run = review_reliability_run(spark, reviews, meta, f"{out}/run", aliases, settings, bundles=False)
+    out, key = out_dir.rstrip("/"), fingerprint(settings, reviews, meta, aliases)
+    run = review_reliability_run(spark, reviews, meta, f"{out}/run", aliases, settings)
     scored = run["scored_products"]
     population = run["clean_review_rows"].where(F.col("parent_asin").isNotNull()).join(
         scored.select("parent_asin"), "parent_asin", "left_semi")
     return {
         "brand_confidence": write_stage(spark, lambda: reports.brand_confidence(scored),
-                                        f"{out}/brand_confidence"),
+                                        f"{out}/brand_confidence", key),
         "reliability_breakdown": write_stage(
-            spark, lambda: reports.reliability_breakdown(scored, population), f"{out}/reliability_breakdown"),
+            spark, lambda: reports.reliability_breakdown(scored, population), f"{out}/reliability_breakdown", key),
         "example_review_badges": write_stage(
-            spark, lambda: reports.example_review_badges(population, scored), f"{out}/example_review_badges"),
+            spark, lambda: reports.example_review_badges(population, scored), f"{out}/example_review_badges", key),
     }
 
 
@@ -118,13 +122,24 @@ def _dedup_keys(rows: DataFrame) -> DataFrame:
                        "review_seq")
 
 
+def _recent_dates(rows: DataFrame, settings: Settings) -> DataFrame:
+    """How many reviews of each product bear each date that is recent at ``as_of``.
+
+    What is no longer recent never is again, as ``as_of`` only moves forward.
+    """
+    count = F.sum("n") if "n" in rows.columns else F.count(F.lit(1))
+    return rows.where(F.col("date_reviewed") >= recent_cutoff(settings)).groupBy("parent_asin", "date_reviewed").agg(
+        count.alias("n"))
+
+
 def build_feature_state(spark: SparkSession, reviews: DataFrame, state_dir: str,
                         settings: Settings = DEFAULT) -> str:
-    """Store what later batches need: reviewer partials of the kept reviews and
-    the first sequence of every (reviewer, text) key."""
+    """Store what later batches need: reviewer partials of the kept reviews, the
+    dates of recent ones, and the first sequence of every (reviewer, text) key."""
     kept = clean_plan.clean_review_rows(reviews, settings).where(F.col("parent_asin").isNotNull())
     version = f"{state_dir.rstrip('/')}/version={uuid.uuid4().hex[:12]}"
     reviewer_partials(kept, settings).write.parquet(f"{version}/partials")
+    _recent_dates(kept, settings).write.parquet(f"{version}/recent")
     _dedup_keys(reviews).groupBy("user_id", "text_key").agg(F.min("review_seq").alias("first_seq")) \
         .write.parquet(f"{version}/keys")
     return version
@@ -138,8 +153,9 @@ def incremental_score_refresh(spark: SparkSession, state_version: str, new_revie
     are deduplicated among themselves, turned into reviewer partials and
     merged with the stored ones (an upsert by product and reviewer); product
     features, global statistics and scores are then recomputed from the
-    per-product table, which equals a full rerun on all lines. Returns the
-    scored products and the new state version.
+    per-product table, which equals a full rerun on all lines. ``as_of`` in
+    ``settings`` may lie later than at the last refresh, never earlier. Returns
+    the scored products and the new state version.
     """
     partials = spark.read.parquet(f"{state_version}/partials")
     keys = spark.read.parquet(f"{state_version}/keys")
@@ -155,8 +171,11 @@ def incremental_score_refresh(spark: SparkSession, state_version: str, new_revie
     version = f"{state_version.rsplit('/', 1)[0]}/version={uuid.uuid4().hex[:12]}"
     merged.write.parquet(f"{version}/partials")
     new_keys.write.parquet(f"{version}/keys")
-    stored = spark.read.parquet(f"{version}/partials")
-    feats = finish_features(product_partials(stored), settings).select(
+    _recent_dates(spark.read.parquet(f"{state_version}/recent").unionByName(_recent_dates(kept, settings)), settings) \
+        .write.parquet(f"{version}/recent")
+    recent = spark.read.parquet(f"{version}/recent").groupBy("parent_asin").agg(F.sum("n").alias("recent"))
+    stored = product_partials(spark.read.parquet(f"{version}/partials")).drop("recent").join(recent, "parent_asin", "left")
+    feats = finish_features(stored.na.fill(0, ["recent"]), settings).select(
         *score_plan.FEATURE_COLUMNS, "helpful_total").join(score_plan.catalog_keys(meta), "parent_asin", "inner")
     feats = score_plan.add_global_flags(materialize(feats), settings).select(*score_plan.PRODUCT_FEATURE_COLUMNS)
     return score_plan.score_products(feats, settings), version

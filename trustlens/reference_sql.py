@@ -527,6 +527,35 @@ SELECT 'example_review_badges', count(*) FROM (
   SELECT row_number() OVER (PARTITION BY parent_asin ORDER BY hv DESC, review_seq) AS rk
   FROM pop JOIN scored USING (parent_asin)) WHERE rk <= 3"""
 
+LATE_REVIEW_LINES = f"""
+WITH l AS (SELECT review_seq, timestamp AS ts FROM reviews WHERE timestamp BETWEEN 946684800000 AND epoch_ms({_AS_OF})),
+g AS (SELECT ts, max(ts) OVER (ORDER BY review_seq) - ts AS lag FROM l)
+SELECT epoch_ms(ts)::DATE AS day, count(*) AS reviews, count_if(lag > 86400000) AS late_reviews,
+       count_if(lag > 90 * 86400000::BIGINT) AS missed_recent, max(lag) AS max_lag_ms
+FROM g GROUP BY 1"""
+
+REVIEWER_BURST_ACCOUNTS = """
+SELECT user_id, epoch_ms(timestamp)::DATE AS day, count(DISTINCT parent_asin) AS products, count(*) AS reviews
+FROM (SELECT * FROM reviews UNION ALL BY NAME SELECT * FROM new_reviews)
+WHERE rating = 5 AND user_id IS NOT NULL AND parent_asin IS NOT NULL AND timestamp IS NOT NULL
+GROUP BY 1, 2 HAVING count(DISTINCT parent_asin) >= 5"""
+
+VERIFIED_GAP = _FEATURES + """
+SELECT parent_asin, count(rt) FILTER (v) AS verified_ratings, count(rt) FILTER (NOT v) AS unverified_ratings,
+       avg(rt) FILTER (v) AS verified_avg, avg(rt) FILTER (NOT v) AS unverified_avg,
+       avg(rt) FILTER (v) - avg(rt) FILTER (NOT v) AS rating_gap
+FROM pop GROUP BY parent_asin"""
+
+REFINE_PRODUCTS = _FEATURES + f""",
+r AS (SELECT f.*, b.product_store, {_decimal("m.price")} AS p, t.total FROM features f JOIN brands b USING (parent_asin)
+      JOIN first_meta m USING (parent_asin) JOIN f0 t USING (parent_asin))
+SELECT parent_asin, product_store, review_count, verified_ratio, least(total, (SELECT cap FROM capq)) AS helpful_votes,
+       CASE WHEN avg_rating IS NOT NULL THEN least(greatest(ln(1 + review_count) * avg_rating, 0), 5) END AS confidence_score,
+       coalesce(p, 0.0) AS product_price,
+       p IS NULL AS price_unavailable, review_count < 5 AS low_volume_flag,
+       round_even(recent_review_ratio, 3) AS recent_review_ratio, round_even(review_velocity, 3) AS review_velocity
+FROM r"""
+
 # Query name -> reference SQL.
 ORACLE_SQL: dict[str, str] = {
     "clipped_verified_ratio": CLIPPED_VERIFIED_RATIO,
@@ -586,4 +615,8 @@ ORACLE_SQL: dict[str, str] = {
     "dashboard_refresh": DASHBOARD_REFRESH,
     "cleaned_products_roundtrip": CLEAN_REVIEWS_AND_META,
     "prolific_stock_reviewers": PROLIFIC_STOCK_REVIEWERS,
+    "late_review_lines": LATE_REVIEW_LINES,
+    "reviewer_burst_accounts": REVIEWER_BURST_ACCOUNTS,
+    "verified_gap": VERIFIED_GAP,
+    "refine_products": REFINE_PRODUCTS,
 }
