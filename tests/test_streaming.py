@@ -1,60 +1,52 @@
 """Streaming jobs on small made-up review files, stopped and resumed between files."""
 
 import os
-import tempfile
-import time
 
 from pyspark.sql import functions as F
 
-from tests.builders import REVIEW_DDL, ms
+from tests.builders import ms
+from trustlens.sources.commits import committed
 from trustlens.streaming import review_stream as rs
 
-DDL = REVIEW_DDL.replace("rating double", "asin string, user_id_placeholder string")
+DAY = "2023-05-01 10:00:00"
+# The second file repeats line 1's user and text; product P has most lines.
+FIRST = [(i, "P", f"u{i}", 5.0, f"text {i}", None, ms(DAY) + i, True, 1) for i in range(1, 7)]
+SECOND = [(7, "P", "u1", 5.0, "text 1", None, ms(DAY), True, 1), (12, "Q", None, float("nan"), None, None, None, None, None)] + \
+         [(i, "P", f"u{i}", 4.0, f"text {i}", None, ms(DAY) + i, False, None) for i in range(8, 12)]
+THIRD = [(13, "P", "u13", 3.0, "more", None, ms(DAY), True, 0), (14, "Q", None, 1.0, "", None, ms(DAY), True, 0)]
 
 
-def _write(spark, folder, name, rows, t):
-    df = spark.createDataFrame(rows, "review_seq long, parent_asin string, user_id string, rating double, "
-                                     "text string, images array<string>, timestamp long, "
-                                     "verified_purchase boolean, helpful_vote long")
-    df = df.withColumn("asin", F.col("parent_asin")).withColumn("title", F.lit(None).cast("string"))
-    tmp = os.path.join(folder, "_staging_" + name)
-    df.coalesce(1).write.parquet(tmp)
-    part = [f for f in os.listdir(tmp) if f.endswith(".parquet")][0]
-    dst = os.path.join(folder, "in", f"{name}.parquet")
-    os.makedirs(os.path.dirname(dst), exist_ok=True)
-    os.link(os.path.join(tmp, part), dst)
-    os.utime(dst, (t, t))
+def _run(spark, folder, start):
+    """Each file arrives after the query has stopped."""
+    out = str(folder / "out")
+    for rows in (FIRST, SECOND, THIRD):
+        df = spark.createDataFrame(rows, "review_seq long, parent_asin string, user_id string, rating double, text string, "
+                                         "images array<string>, timestamp long, verified_purchase boolean, helpful_vote long")
+        df.withColumn("asin", F.col("parent_asin")).withColumn("title", F.lit(None).cast("string")).coalesce(1).write.mode(
+            "append").parquet(str(folder / "in"))
+        start(rs.review_stream(spark, str(folder / "in")), out, str(folder / "checkpoint")).awaitTermination()
+    return out
 
 
-def _run(spark, folder, build):
-    q = rs.start_log(build(rs.review_stream(spark, os.path.join(folder, "in"), files_per_batch=1)),
-                     os.path.join(folder, "out"), os.path.join(folder, "ckpt"))
-    q.awaitTermination()
-    return spark.read.parquet(os.path.join(folder, "out"))
+def test_ingest_keeps_the_first_of_each_text(spark, tmp_path):
+    rows = rs.ingested_reviews(spark, _run(spark, tmp_path, rs.start_review_ingest)).collect()
+    assert sorted(r.review_seq for r in rows) == [1, 2, 3, 4, 5, 6, 8, 9, 10, 11, 12, 13]
 
 
-DAY = "2023-05-01 10:00:00"
-# Made-up review lines: the second file repeats line 1's user and text.
-FIRST = [(i, "P", f"u{i}", 5.0, f"text {i}", None, ms(DAY) + i, True, 1) for i in range(1, 7)]
-SECOND = [(7, "P", "u1", 5.0, "text 1", None, ms(DAY), True, 1)] + \
-         [(i, "P", f"u{i}", 4.0, f"text {i}", None, ms(DAY) + i, False, None) for i in range(8, 12)]
+def test_totals_are_one_current_table(spark, tmp_path):
+    out = _run(spark, tmp_path, lambda s, *to: rs.start_totals(rs.product_totals(s), *to))
+    got = {r.parent_asin: tuple(r)[1:] for r in rs.current_totals(spark, out).collect()}
+    assert got == {"P": (12, 12, 54.0, 8, 7, 13), "Q": (2, 1, 1.0, 1, 0, 14)}
+
+
+def test_one_alert_per_product_day(spark, tmp_path):
+    out = _run(spark, tmp_path, rs.start_burst_alerts)
+    assert [(r.parent_asin, r.alert_seq) for r in rs.burst_alerts(spark, out).collect()] == [("P", 10)]
 
 
-def test_ingest_counts_and_alerts_survive_restart(spark):
-    base = tempfile.mkdtemp(prefix="stream-test-")
-    now = time.time()
-    for job, build in (("ingest", rs.clean_review_stream), ("totals", rs.product_totals_stream),
-                       ("alerts", lambda s: rs.burst_alert_stream(s, min_reviews=10))):
-        folder = os.path.join(base, job)
-        _write(spark, folder, "a", FIRST, now)
-        _run(spark, folder, build)
-        _write(spark, folder, "b", SECOND, now + 1)
-        out = _run(spark, folder, build)
-        if job == "ingest":
-            assert sorted(r.review_seq for r in out.collect()) == [1, 2, 3, 4, 5, 6, 8, 9, 10, 11]
-        elif job == "totals":
-            t = rs.latest_per_key(out, ["parent_asin"]).collect()[0]
-            assert (t.reviews, t.rated, t.verified, t.helpful_total, t.last_seq) == (11, 11, 7, 7, 11)
-        else:
-            rows = out.collect()
-            assert [(r.parent_asin, r.alert_seq) for r in rows] == [("P", 10)]
+def test_a_repeated_batch_changes_nothing(spark, tmp_path):
+    out = _run(spark, tmp_path, rs.start_review_ingest)
+    before = rs.ingested_reviews(spark, out).count()
+    # A piece that was cut short has no marker and does not count.
+    os.makedirs(os.path.join(out, "attempt=000000000001-unfinished"))
+    assert len(committed(spark, out)) == 3 and rs.ingested_reviews(spark, out).count() == before

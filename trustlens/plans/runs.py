@@ -22,12 +22,7 @@ from trustlens.operators.features import finish_features, product_partials, rece
 from trustlens.plans import cleaning as clean_plan
 from trustlens.plans import scoring as score_plan
 from trustlens.session import materialize
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+from trustlens.sources.commits import write_once
 
 
 def fingerprint(settings: Settings, *tables: DataFrame | None) -> str:
@@ -40,27 +35,6 @@ def fingerprint(settings: Settings, *tables: DataFrame | None) -> str:
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:16]
 
 
-def committed_attempt(spark: SparkSession, stage_dir: str, key: str) -> str | None:
-    """The first committed attempt folder of a stage for the inputs ``key`` stands for, if any."""
-    fs, p, jvm = _fs(spark, stage_dir)
-    if not fs.exists(p):
-        return None
-    names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
-    for n in names:
-        if n.startswith(f"attempt={key}-") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{stage_dir}/{n}/_SUCCESS")):
-            return f"{stage_dir}/{n}"
-    return None
-
-
-def write_stage(spark: SparkSession, build, stage_dir: str, key: str) -> DataFrame:
-    """Reuse the stage's table committed for ``key``, or build and commit a new attempt."""
-    done = committed_attempt(spark, stage_dir, key)
-    if done is None:
-        done = f"{stage_dir}/attempt={key}-{uuid.uuid4().hex[:12]}"
-        build().write.parquet(done)
-    return spark.read.parquet(done)
-
-
 def review_reliability_run(spark: SparkSession, reviews: DataFrame, meta: DataFrame, out_dir: str,
                            aliases: DataFrame | None = None, settings: Settings = DEFAULT) -> dict[str, DataFrame]:
     """Raw tables to committed cleaned and scored tables.
@@ -69,8 +43,8 @@ def review_reliability_run(spark: SparkSession, reviews: DataFrame, meta: DataFr
     product's reviews stay rows throughout, however many it has.
     """
     out, key = out_dir.rstrip("/"), fingerprint(settings, reviews, meta, aliases)
-    rows = write_stage(spark, lambda: clean_plan.clean_review_rows(reviews, settings), f"{out}/clean_review_rows", key)
-    catalog = write_stage(spark, lambda: clean_plan.clean_catalog_records(meta, aliases, settings),
+    rows = write_once(spark, lambda: clean_plan.clean_review_rows(reviews, settings), f"{out}/clean_review_rows", key)
+    catalog = write_once(spark, lambda: clean_plan.clean_catalog_records(meta, aliases, settings),
                           f"{out}/clean_catalog_records", key)
     result = {"clean_review_rows": rows, "clean_catalog_records": catalog}
 
@@ -81,7 +55,7 @@ def review_reliability_run(spark: SparkSession, reviews: DataFrame, meta: DataFr
                              "price_unavailable", "total_ratings")
         return score_plan.score_products(feats, settings).join(cat, "parent_asin", "inner")
 
-    result["scored_products"] = write_stage(spark, scored, f"{out}/scored_products", key)
+    result["scored_products"] = write_once(spark, scored, f"{out}/scored_products", key)
     return result
 
 
@@ -94,11 +68,11 @@ def dashboard_refresh(spark: SparkSession, reviews: DataFrame, meta: DataFrame,
     population = run["clean_review_rows"].where(F.col("parent_asin").isNotNull()).join(
         scored.select("parent_asin"), "parent_asin", "left_semi")
     return {
-        "brand_confidence": write_stage(spark, lambda: reports.brand_confidence(scored),
+        "brand_confidence": write_once(spark, lambda: reports.brand_confidence(scored),
                                         f"{out}/brand_confidence", key),
-        "reliability_breakdown": write_stage(
+        "reliability_breakdown": write_once(
             spark, lambda: reports.reliability_breakdown(scored, population), f"{out}/reliability_breakdown", key),
-        "example_review_badges": write_stage(
+        "example_review_badges": write_once(
             spark, lambda: reports.example_review_badges(population, scored), f"{out}/example_review_badges", key),
     }
 

@@ -1,33 +1,28 @@
 """Structured Streaming jobs over arriving review lines.
 
-Review lines arrive in sequence order (``review_seq``), in micro-batches of
-any size. Each job keeps per-key state in Spark's state store through
-``applyInPandasWithState`` and appends its results to a Parquet file sink.
-State and sink commits are tied to the query checkpoint, so a query that
-is stopped or loses executors resumes from the last committed batch
-without losing rows, counting a row twice, or repeating an output.
-
-Running totals are written as an append-only change log: every batch emits
-the new totals of the keys it touched. ``latest_per_key`` folds the log
-into the current table (the upsert), keeping the row with the highest
-``last_seq`` per key.
-
-Group functions read their rows chunk by chunk, so a key that receives a
-large share of a batch never has to fit in memory at once.
+Review lines arrive in sequence order (``review_seq``), in batches of any size.
+Every batch is worked on with ordinary DataFrame operations, so a product or
+reviewer with a large share of it is pre-aggregated like in any other job.
+Results are committed once per batch: a query that stops or loses executors
+resumes from its checkpoint and never counts or emits a row twice.
+
+Totals are kept by Spark's own streaming aggregation and replace the current
+table with every batch. Ingest and alerts keep what they must remember in the
+table that they write.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from trustlens.functions.numbers import nan_to_null
 from trustlens.functions.text import strip_whitespace, to_text
+from trustlens.operators.cleaning import keep_first
+from trustlens.sources.commits import committed, write_once
 
 # Raw review line schema, as delivered.
 REVIEW_SCHEMA = (
@@ -37,11 +32,6 @@ REVIEW_SCHEMA = (
 
 _DAY_MS = 86_400_000
 
-CLEAN_SCHEMA = (
-    "review_seq bigint, parent_asin string, user_id string, user_rating double, review_text string, "
-    "images_link array<string>, timestamp bigint, verified_purchases boolean, helpful_votes bigint"
-)
-
 
 def review_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Review lines arriving as Parquet files in ``path`` (oldest files first)."""
@@ -51,168 +41,106 @@ def review_stream(spark: SparkSession, path: str, files_per_batch: int | None =
     return r.parquet(path)
 
 
-def _start(df: DataFrame, output_path: str, checkpoint_path: str, available_now: bool) -> StreamingQuery:
-    w = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_path)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start(output_path)
+def _start(df: DataFrame, step: Callable[[DataFrame, str], object], checkpoint: str, available_now: bool,
+           mode: str = "append") -> StreamingQuery:
+    """Run ``step(batch, key)`` for every batch; keys sort in batch order."""
+    w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, number: step(batch, f"{number:012d}") and None)
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")).start()
+
+
+def _before(spark: SparkSession, folder: str, key: str) -> DataFrame | None:
+    """Everything committed in ``folder`` by batches before ``key``."""
+    paths = [path for k, path in committed(spark, folder).items() if k < key]
+    return spark.read.parquet(*paths) if paths else None
 
 
 # ---------------------------------------------------------------- keep-first ingest
 
-def _keep_first(key, chunks: Iterator[pd.DataFrame], state):
-    best = None
-    for pdf in chunks:
-        if state.exists or pdf.empty:
-            continue
-        row = pdf.loc[[pdf["review_seq"].idxmin()]]
-        if best is None or int(row["review_seq"].iloc[0]) < int(best["review_seq"].iloc[0]):
-            best = row
-    if best is not None and not state.exists:
-        state.update((int(best["review_seq"].iloc[0]),))
-        yield best.drop(columns=["_text_key"])
-
-
-def clean_review_stream(stream: DataFrame) -> DataFrame:
-    """Cleaned review rows with keep-first deduplication across all batches.
-
-    The key is the reviewer and the exact text (NULL text read as ''); the
-    state remembers each key's first sequence, so a repeat arriving in any
-    later batch is never emitted. Text is keyed by its 32-byte SHA-256 digest to keep
-    the state small.
+def start_review_ingest(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Clean arriving lines and keep the first per reviewer and exact text, across all batches.
+
+    A batch is deduplicated in itself, then against the text digests already in ``out``.
     """
-    rows = stream.select(
-        "review_seq", "parent_asin", "user_id", F.col("rating").alias("user_rating"),
-        F.coalesce(F.col("text"), F.lit("")).alias("review_text"),
-        F.coalesce(F.col("images"), F.array().cast("array<string>")).alias("images_link"),
-        "timestamp", F.col("verified_purchase").alias("verified_purchases"),
-        F.col("helpful_vote").alias("helpful_votes"),
-    ).withColumn("_text_key", F.unhex(F.sha2("review_text", 256)))
-    kept = rows.groupBy("user_id", "_text_key").applyInPandasWithState(
-        _keep_first, CLEAN_SCHEMA, "first_seq bigint", "append", GroupStateTimeout.NoTimeout)
-    return kept.select(
-        "review_seq", "parent_asin", "user_id", "user_rating",
-        strip_whitespace(to_text("review_text")).alias("review_text"), "images_link",
-        F.timestamp_millis("timestamp").alias("date_reviewed"), "verified_purchases", "helpful_votes",
-    )
-
-
-def start_review_ingest(stream: DataFrame, output_path: str, checkpoint_path: str,
-                        available_now: bool = True) -> StreamingQuery:
-    """Append cleaned, deduplicated rows to a Parquet table."""
-    return _start(clean_review_stream(stream), output_path, checkpoint_path, available_now)
+    def ingest(batch: DataFrame, key: str) -> DataFrame:
+        spark = batch.sparkSession
+        text = F.coalesce(F.col("text"), F.lit(""))
+        first = keep_first(batch.withColumn("text_key", F.unhex(F.sha2(text, 256))), ["user_id", "text_key"], "review_seq")
+        seen = _before(spark, out, key)
+        if seen is not None:
+            seen = seen.select(F.col("user_id").alias("_user"), F.col("text_key").alias("_key"))
+            first = first.join(seen, first["user_id"].eqNullSafe(seen["_user"]) & (first["text_key"] == seen["_key"]), "left_anti")
+        return write_once(spark, lambda: first.select(
+            "review_seq", "parent_asin", "user_id", F.col("rating").alias("user_rating"),
+            strip_whitespace(to_text(text)).alias("review_text"),
+            F.coalesce(F.col("images"), F.array().cast("array<string>")).alias("images_link"),
+            F.timestamp_millis("timestamp").alias("date_reviewed"), F.col("verified_purchase").alias("verified_purchases"),
+            F.col("helpful_vote").alias("helpful_votes"), "text_key"), out, key)
+
+    return _start(stream, ingest, checkpoint, available_now)
+
+
+def ingested_reviews(spark: SparkSession, out: str) -> DataFrame:
+    """The cleaned reviews that the ingest has committed."""
+    return spark.read.parquet(*committed(spark, out).values()).drop("text_key")
 
 
 # ---------------------------------------------------------------- running totals
 
-_PRODUCT_TOTALS = (
-    "parent_asin string, reviews bigint, rated bigint, rating_sum double, verified bigint, "
-    "helpful_total bigint, last_seq bigint"
-)
+def product_totals(rows: DataFrame) -> DataFrame:
+    """Per product: reviews, usable ratings and their sum, verified reviews, votes and the latest line."""
+    rating = nan_to_null("rating")
+    return rows.where(F.col("parent_asin").isNotNull()).groupBy("parent_asin").agg(
+        F.count(F.lit(1)).alias("reviews"), F.count(rating).alias("rated"),
+        F.coalesce(F.sum(rating), F.lit(0.0)).alias("rating_sum"),
+        F.count_if(F.coalesce("verified_purchase", F.lit(False))).alias("verified"),
+        F.sum(F.coalesce("helpful_vote", F.lit(0))).alias("helpful_total"), F.max("review_seq").alias("last_seq"))
 
 
-def _product_totals(key, chunks: Iterator[pd.DataFrame], state):
-    reviews, rated, rating_sum, verified, helpful, last = state.get if state.exists else (0, 0, 0.0, 0, 0, -1)
-    touched = False
-    for pdf in chunks:
-        if pdf.empty:
-            continue
-        touched = True
-        r = pdf["rating"].astype("float64")
-        ok = r.notna() & ~np.isnan(r)
-        reviews += len(pdf)
-        rated += int(ok.sum())
-        rating_sum += float(r[ok].sum())
-        verified += int(pdf["verified_purchase"].fillna(False).astype(bool).sum())
-        helpful += int(pdf["helpful_vote"].fillna(0).sum())
-        last = max(last, int(pdf["review_seq"].max()))
-    if touched:
-        state.update((reviews, rated, rating_sum, verified, helpful, last))
-        yield pd.DataFrame([{"parent_asin": key[0], "reviews": reviews, "rated": rated,
-                             "rating_sum": rating_sum, "verified": verified, "helpful_total": helpful,
-                             "last_seq": last}])
-
-
-def product_totals_stream(stream: DataFrame) -> DataFrame:
-    """Change log of per-product running totals (one row per touched product per batch)."""
-    src = stream.where(F.col("parent_asin").isNotNull()).select(
-        "parent_asin", "review_seq", "rating", "verified_purchase", "helpful_vote")
-    return src.groupBy("parent_asin").applyInPandasWithState(
-        _product_totals, _PRODUCT_TOTALS,
-        "reviews bigint, rated bigint, rating_sum double, verified bigint, helpful_total bigint, last_seq bigint",
-        "append", GroupStateTimeout.NoTimeout)
-
-
-_DAILY = "parent_asin string, day date, reviews bigint, five_star bigint, last_seq bigint"
-
-
-def _daily_totals(key, chunks: Iterator[pd.DataFrame], state):
-    reviews, five, last = state.get if state.exists else (0, 0, -1)
-    touched = False
-    for pdf in chunks:
-        if pdf.empty:
-            continue
-        touched = True
-        reviews += len(pdf)
-        five += int((pdf["rating"] == 5.0).sum())
-        last = max(last, int(pdf["review_seq"].max()))
-    if touched:
-        state.update((reviews, five, last))
-        yield pd.DataFrame([{"parent_asin": key[0], "day": key[1], "reviews": reviews, "five_star": five,
-                             "last_seq": last}])
-
-
-def _with_day(stream: DataFrame) -> DataFrame:
+def _with_day(rows: DataFrame) -> DataFrame:
     day = F.date_from_unix_date(F.floor(F.col("timestamp") / F.lit(_DAY_MS)).cast("int"))
-    return stream.where(F.col("parent_asin").isNotNull() & F.col("timestamp").isNotNull()).withColumn(
-        "day", day)
+    return rows.where(F.col("parent_asin").isNotNull() & F.col("timestamp").isNotNull()).withColumn("day", day)
+
+
+def daily_volume(rows: DataFrame) -> DataFrame:
+    """Per product and UTC day: reviews and five-star ones; a late row counts in its own day."""
+    return _with_day(rows).groupBy("parent_asin", "day").agg(
+        F.count(F.lit(1)).alias("reviews"), F.count_if(F.coalesce(F.col("rating") == 5, F.lit(False))).alias("five_star"))
+
+
+def start_totals(totals: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the aggregation ``totals`` of a stream as a table that every batch replaces."""
+    return _start(totals, lambda batch, key: write_once(batch.sparkSession, lambda: batch, out, key),
+                  checkpoint, available_now, mode="complete")
+
+
+def current_totals(spark: SparkSession, out: str) -> DataFrame:
+    """The totals after the last committed batch."""
+    return spark.read.parquet(max(committed(spark, out).items())[1])
+
 
+# ---------------------------------------------------------------- burst alerts
 
-def daily_volume_stream(stream: DataFrame) -> DataFrame:
-    """Change log of per product and UTC day counts; late rows count in their own day.
+def start_burst_alerts(stream: DataFrame, out: str, checkpoint: str, min_reviews: int = 10,
+                       available_now: bool = True) -> StreamingQuery:
+    """Raise one alert per product day, in the batch where its count reaches ``min_reviews``.
 
-    No watermark is set: a row hundreds of days late still updates its day.
+    ``out`` remembers the first ``min_reviews`` lines of each product day and no more.
     """
-    src = _with_day(stream).select("parent_asin", "day", "review_seq", "rating")
-    return src.groupBy("parent_asin", "day").applyInPandasWithState(
-        _daily_totals, _DAILY, "reviews bigint, five_star bigint, last_seq bigint", "append",
-        GroupStateTimeout.NoTimeout)
-
-
-def _burst_alerts(min_reviews: int):
-    def fn(key, chunks: Iterator[pd.DataFrame], state):
-        count, alerted = state.get if state.exists else (0, False)
-        seqs = [pdf["review_seq"].to_numpy() for pdf in chunks if not pdf.empty]
-        if not seqs:
-            return
-        batch = np.sort(np.concatenate(seqs)) if not alerted else np.array([], dtype=np.int64)
-        alert = None
-        if not alerted and count + len(batch) >= min_reviews:
-            alert = int(batch[min_reviews - count - 1])
-            alerted = True
-        count += sum(len(s) for s in seqs)
-        state.update((count, alerted))
-        if alert is not None:
-            yield pd.DataFrame([{"parent_asin": key[0], "day": key[1], "alert_seq": alert}])
-
-    return fn
-
-
-def burst_alert_stream(stream: DataFrame, min_reviews: int = 10) -> DataFrame:
-    """One alert per product day, emitted in the batch where its count reaches
-    ``min_reviews``; ``alert_seq`` is the row that reached it."""
-    src = _with_day(stream).select("parent_asin", "day", "review_seq")
-    return src.groupBy("parent_asin", "day").applyInPandasWithState(
-        _burst_alerts(min_reviews), "parent_asin string, day date, alert_seq bigint",
-        "count bigint, alerted boolean", "append", GroupStateTimeout.NoTimeout)
-
-
-def start_log(df: DataFrame, output_path: str, checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
-    """Append a change log or alert stream to a Parquet table."""
-    return _start(df, output_path, checkpoint_path, available_now)
-
-
-def latest_per_key(log: DataFrame, keys: Sequence[str], version: str = "last_seq") -> DataFrame:
-    """Fold a change log into the current table: the newest row of each key."""
-    others = [c for c in log.columns if c not in keys]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(version)).alias("_r"))
-    return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others])
+    def watch(batch: DataFrame, key: str) -> DataFrame:
+        spark, day = batch.sparkSession, ["parent_asin", "day"]
+        place = F.row_number().over(Window.partitionBy(*day).orderBy("review_seq")).cast("long")
+        rows = _with_day(batch).select(*day, "review_seq").withColumn("place", place).where(F.col("place") <= min_reviews)
+        seen = _before(spark, out, key)
+        if seen is not None:
+            counts = seen.groupBy(*day).agg(F.count(F.lit(1)).alias("_seen"))
+            rows = rows.join(counts, day, "left").withColumn("place", F.col("place") + F.coalesce("_seen", F.lit(0))).drop("_seen")
+        return write_once(spark, lambda: rows.where(F.col("place") <= min_reviews), out, key)
+
+    return _start(stream, watch, checkpoint, available_now)
+
+
+def burst_alerts(spark: SparkSession, out: str, min_reviews: int = 10) -> DataFrame:
+    """Alerts raised so far; ``alert_seq`` is the line that reached ``min_reviews``."""
+    return spark.read.parquet(*committed(spark, out).values()).where(F.col("place") == min_reviews).select(
+        "parent_asin", "day", F.col("review_seq").alias("alert_seq"))
