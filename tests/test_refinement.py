@@ -45,5 +45,5 @@ def test_scale_settings_grow_with_input():
 
     small, big = scale_settings(1 << 20), scale_settings(100 << 40)
     assert small["spark.sql.shuffle.partitions"] == "200"
-    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+    assert int(big["spark.sql.shuffle.partitions"]) == 10_240
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"

@@ -326,15 +326,23 @@ def _population(spark, d, settings=DEFAULT):
     return score_plan.review_population(_reviews(spark, d), _meta(spark, d), settings)
 
 
+def _population_and_scores(spark, d, settings=DEFAULT) -> tuple[DataFrame, DataFrame]:
+    """Cleaned reviews of scored products, prepared once, and the scores made from them."""
+    rows = materialize(_population(spark, d, settings).drop("images_link"))
+    return rows, score_plan.score_products(score_plan.features_from_rows(rows, None, settings), settings)
+
+
 def reliability_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per brand volume, reviewer diversity and content quality."""
-    return reports.reliability_breakdown(_scored_catalog(spark, data_dir), _population(spark, data_dir))
+    rows, scored = _population_and_scores(spark, data_dir)
+    stores = clean_plan.clean_catalog_records(_meta(spark, data_dir), _aliases(spark, data_dir)).select(
+        "parent_asin", "product_store")
+    return reports.reliability_breakdown(scored.join(stores, "parent_asin"), rows)
 
 
 def example_review_badges(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Top ``k`` helpful reviews per product with the product's confidence badge."""
-    scored = score_plan.scored_products(_reviews(spark, data_dir), _meta(spark, data_dir))
-    return reports.example_review_badges(_population(spark, data_dir), scored, k)
+    return reports.example_review_badges(*_population_and_scores(spark, data_dir), k)
 
 
 # ---------------------------------------------------------------- investigations
@@ -388,6 +396,7 @@ def validate_review_rows(spark: SparkSession, data_dir: str, settings: Settings
     """Failure counts per validity check; failing rows are written to quarantine."""
     flagged = validation.flag_rows(_reviews(spark, data_dir), score_plan.catalog_keys(_meta(spark, data_dir)),
                                    settings)
+    flagged = materialize(flagged.select("review_seq", *validation.CHECKS))
     write_table(validation.quarantine(flagged), new_output_dir(spark, "review_quarantine"))
     return validation.check_counts(flagged)
 

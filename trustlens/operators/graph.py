@@ -14,6 +14,11 @@ def reviewer_edges(reviews: DataFrame) -> DataFrame:
         F.col("parent_asin").alias("p"), F.col("user_id").alias("u")).distinct()
 
 
+def reviewer_degrees(edges: DataFrame) -> DataFrame:
+    """Number of products (``deg``) of every reviewer."""
+    return edges.groupBy("u").agg(F.count(F.lit(1)).alias("deg"))
+
+
 def reviewer_overlap_pairs(reviews: DataFrame, min_shared: int = 3) -> DataFrame:
     """Unordered product pairs (``product_a < product_b``) sharing at least
     ``min_shared`` distinct reviewers, found exactly by prefix filtering.
@@ -34,8 +39,8 @@ def reviewer_overlap_pairs(reviews: DataFrame, min_shared: int = 3) -> DataFrame
         b = e.select("u", F.col("p").alias("product_b"))
         return a.join(b, "u").where(F.col("product_a") < F.col("product_b")).groupBy(
             "product_a", "product_b").agg(F.count(F.lit(1)).alias("shared_users"))
-    freq = e.groupBy("u").agg(F.count(F.lit(1)).alias("deg"))
-    ranked = e.join(freq, "u")
+    # A reviewer of one product is shared by none.
+    ranked = e.join(reviewer_degrees(e).where("deg > 1"), "u")
     w = Window.partitionBy("p").orderBy(F.col("deg").desc(), F.col("u").desc())
     suffix = materialize(ranked.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= t - 1)
                          .select("p", "u"))
@@ -71,7 +76,9 @@ def reviewer_product_components(reviews: DataFrame, max_rounds: int | None = Non
     loop ends when no label changes (``max_rounds`` only guards tests and
     raises if reached before convergence).
     """
-    edges = materialize(reviewer_edges(reviews))
+    edges = reviewer_edges(reviews)
+    # Reviewers of one product link nothing; without them the rounds move far less.
+    edges = materialize(edges.join(reviewer_degrees(edges).where("deg > 1"), "u", "left_semi"))
     labels = materialize(reviews.where(F.col("parent_asin").isNotNull()).select(
         F.col("parent_asin").alias("p")).distinct().withColumn("comp", F.col("p")))
     rounds = 0

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trustlens.functions.numbers import nan_to_null
 from trustlens.functions.text import clean_text, words
 from trustlens.operators.outliers import flag_iqr
+from trustlens.session import materialize
 
 _DAY_MICROS = 86_400_000_000
 
@@ -124,13 +125,17 @@ def orphan_reviews(reviews: DataFrame, catalog_keys: DataFrame) -> DataFrame:
 
 
 def repeated_review_texts(reviews: DataFrame, text_col: str = "text") -> DataFrame:
-    """Cleaned review texts used by at least two rows, with row, reviewer and product counts."""
-    c = reviews.select(clean_text(text_col).alias("clean_text"), "user_id", "parent_asin")
-    return c.where(F.col("clean_text") != "").groupBy("clean_text").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("user_id").alias("users"),
-        F.count_distinct("parent_asin").alias("products"),
-    ).where(F.col("rows") >= 2)
+    """Cleaned review texts used by at least two rows, with row, reviewer and product counts.
+
+    Rows are counted by text digest, so reviewers and products are told apart without moving texts.
+    """
+    c = materialize(reviews.select(clean_text(text_col).alias("clean_text"), "user_id", "parent_asin").where(
+        F.col("clean_text") != "").withColumn("digest", F.unhex(F.sha2("clean_text", 256))))
+    repeated = c.groupBy("digest").agg(F.count(F.lit(1)).alias("rows"), F.first("clean_text").alias("clean_text")) \
+        .where(F.col("rows") >= 2)
+    users = c.select("digest", "user_id").distinct().groupBy("digest").agg(F.count("user_id").alias("users"))
+    products = c.select("digest", "parent_asin").distinct().groupBy("digest").agg(F.count("parent_asin").alias("products"))
+    return repeated.join(users, "digest").join(products, "digest").select("clean_text", "rows", "users", "products")
 
 
 def reviewer_activity(reviews: DataFrame) -> DataFrame:

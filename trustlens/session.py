@@ -78,24 +78,25 @@ def materialize(df):
     return df.sparkSession.read.parquet(path)
 
 
-def scale_settings(input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+def scale_settings(input_bytes: int, shuffled_share: float = 0.1, split_bytes: int = 512 << 20,
+                   partition_bytes: int = 1 << 30) -> dict[str, str]:
     """Spark settings sized for an input of ``input_bytes``.
 
-    Files are split into ``target_partition_bytes`` scan partitions; the
-    first shuffle of each job starts with one partition per such slice (at
-    least 200) and adaptive execution coalesces small ones to half that size
-    and splits skewed ones, so a task's share stays within executor memory
-    however large the input. Pass the result to ``build_session(extra=...)``
-    or a cluster's configuration.
+    Files are read in splits of ``split_bytes``. Shuffles start with one partition
+    per ``partition_bytes`` of what they move, which is ``shuffled_share`` of the
+    input for jobs that aggregate before they shuffle; each map task writes a
+    block per partition, so more would only make more and smaller blocks.
+    Adaptive execution joins small partitions and splits skewed ones. Pass the
+    result to ``build_session(extra=...)`` or a cluster's configuration.
     """
-    slices = max(200, -(-int(input_bytes) // target_partition_bytes))
+    partitions = str(max(200, -(-int(input_bytes * shuffled_share) // partition_bytes)))
     return {
-        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
-        "spark.sql.shuffle.partitions": str(slices),
-        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(slices),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
+        "spark.sql.shuffle.partitions": partitions,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 4),
         "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes // 2),
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.session.timeZone": "UTC",
