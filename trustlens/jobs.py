@@ -586,3 +586,29 @@ def delivery_score_changes(spark: SparkSession, data_dir: str, settings: Setting
         "parent_asin", "review_count", (F.col("review_count") - F.coalesce("_old", F.lit(0))).alias("added_reviews"),
         "confidence_before", F.col("confidence_score").alias("confidence_after"),
         "reliability_before", F.col("reliability_score").alias("reliability_after"))
+
+
+def review_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scored review with its signals and its product's badge (written)."""
+    reviews = _reviews(spark, data_dir)
+    rows, scored = _population_and_scores(spark, data_dir)
+    return _written(spark, signals.review_drilldown(rows, reviews, scored, review_burst_detection(spark, data_dir)), "review_drilldown")
+
+
+def brand_alias_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store spellings that look like one store but have no alias yet."""
+    aliases = _aliases(spark, data_dir)
+    stores = rename_meta(_meta(spark, data_dir)).where(F.col("product_store").isNotNull()).select("product_store")
+    return signals.brand_alias_candidates(materialize(cleaning.normalize_brand(stores, aliases)), aliases)
+
+
+def score_delivered_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Delivered JSON lines to scored products: unreadable lines, cleaned tables and scores are all written."""
+    reviews = ingest_review_json(spark, data_dir).withColumnRenamed("line_id", "review_seq")
+    records = ingest_meta_json(spark, data_dir).withColumnRenamed("line_id", "meta_seq")
+    rows = _written(spark, clean_plan.clean_review_rows(reviews, settings), "clean_review_rows")
+    catalog = _written(spark, clean_plan.clean_catalog_records(records, _aliases(spark, data_dir), settings), "clean_catalog_records")
+    scored = score_plan.score_products(score_plan.features_from_rows(rows, catalog.select("parent_asin"), settings), settings)
+    return _written(spark, scored.join(catalog.select("parent_asin", "product_title", "product_store"), "parent_asin").select(
+        "parent_asin", "product_title", "product_store", "review_count", "avg_rating", "confidence_score", "reliability_score"),
+        "scored_products")

@@ -67,17 +67,21 @@ def reliability_breakdown(scored: DataFrame, population_rows: DataFrame, min_wor
     )
 
 
+def confidence_badge() -> F.Column:
+    """high (confidence 4 or more), medium (2 or more) or low."""
+    conf = F.col("confidence_score")
+    return F.when(conf >= 4, "high").when(conf >= 2, "medium").otherwise("low")
+
+
 def example_review_badges(population_rows: DataFrame, scored: DataFrame, k: int = 3) -> DataFrame:
     """Top ``k`` reviews per product by helpful votes (ties by sequence), with
     the product's confidence badge: high (4+), medium (2+) or low."""
     votes = F.coalesce(F.col("helpful_votes"), F.lit(0)).cast("long")
     w = Window.partitionBy("parent_asin").orderBy(votes.desc(), F.col("review_seq").asc())
     top = population_rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    conf = F.col("confidence_score")
-    badge = F.when(conf >= 4, "high").when(conf >= 2, "medium").otherwise("low")
     return top.join(scored.select("parent_asin", "confidence_score"), "parent_asin", "inner").select(
         "parent_asin", F.col("rank").cast("int").alias("rank"), "review_seq",
-        votes.alias("helpful_votes"), "review_text", badge.alias("badge"),
+        votes.alias("helpful_votes"), "review_text", confidence_badge().alias("badge"),
     )
 
 

@@ -1,4 +1,4 @@
-"""Signals beside the scores: late lines, reviewer bursts, verified gaps and score moves."""
+"""Signals beside the scores: late lines, reviewer bursts, verified gaps, single reviews and store spellings."""
 
 from __future__ import annotations
 
@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from trustlens.config import DEFAULT, Settings
 from trustlens.functions.numbers import nan_to_null
+from trustlens.functions.text import clean_text, words
 from trustlens.operators.features import as_of_micros
+from trustlens.operators.reports import confidence_badge, utc_day
 
 DAY_MS = 86_400_000
 YEAR_2000_MS = int(datetime(2000, 1, 1, tzinfo=timezone.utc).timestamp()) * 1000
@@ -64,3 +66,63 @@ def verified_gap(population: DataFrame) -> DataFrame:
         F.count(F.when(verified, rating)).alias("verified_ratings"), F.count(F.when(~verified, rating)).alias("unverified_ratings"),
         F.avg(F.when(verified, rating)).alias("verified_avg"), F.avg(F.when(~verified, rating)).alias("unverified_avg"),
     ).withColumn("rating_gap", F.col("verified_avg") - F.col("unverified_avg"))
+
+
+def review_drilldown(population: DataFrame, reviews: DataFrame, scored: DataFrame, bursts: DataFrame,
+                     min_words: int = 5) -> DataFrame:
+    """Every scored review with the signals for and against it and its product's badge.
+
+    ``population`` has the cleaned rows of scored products, ``reviews`` all raw
+    rows (a text counts as duplicate if any other of them has it), ``bursts`` the
+    product days with a burst of reviews.
+    """
+    text, key = F.col("_text"), F.unhex(F.sha2("_text", 256))
+    copies = reviews.select(clean_text("text").alias("_text")).where(text != "").select(key.alias("_copy")).groupBy(
+        "_copy").agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1).drop("_copies")
+    repeaters = population.where(F.col("user_id").isNotNull()).groupBy("parent_asin", "user_id").agg(
+        F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("parent_asin", "user_id", F.lit(True).alias("_repeat"))
+    days = bursts.select("parent_asin", F.col("day").alias("_day"), F.lit(True).alias("_burst"))
+    badges = scored.select("parent_asin", confidence_badge().alias("badge"))
+    rows = population.withColumn("_text", clean_text("review_text")).withColumn("_copy", key).withColumn(
+        "_day", utc_day("date_reviewed"))
+    rows = rows.join(copies.withColumn("_copied", F.lit(True)), "_copy", "left").join(
+        repeaters, ["parent_asin", "user_id"], "left").join(days, ["parent_asin", "_day"], "left").join(badges, "parent_asin")
+
+    def known(c: str):
+        return F.coalesce(F.col(c), F.lit(False))
+
+    return rows.select(
+        "review_seq", "parent_asin", "user_id", nan_to_null("user_rating").alias("user_rating"), "date_reviewed", "review_text",
+        known("verified_purchases").alias("verified"), (F.size(words("_text")) < min_words).alias("short_text"),
+        known("_copied").alias("duplicate_text"), known("_repeat").alias("repeat_reviewer"), known("_burst").alias("burst_day"), "badge")
+
+
+def brand_alias_candidates(stores: DataFrame, aliases: DataFrame, min_chars: int = 5) -> DataFrame:
+    """Pairs of store names that are nearly the same and not yet linked by ``aliases``.
+
+    ``stores`` has one normalised ``product_store`` per record. A pair differs by a
+    trailing word or more, or by one character if both have ``min_chars``. Names
+    are matched on what a pair must share: a leading part that ends at a space,
+    or the name with one character left out. The name with more records is
+    canonical, then the shorter, then the first in binary order.
+    """
+    names = stores.where(F.col("product_store") != "").groupBy(F.col("product_store").alias("name")).agg(
+        F.count(F.lit(1)).alias("records"))
+    parts, chars = F.split("name", " "), F.char_length("name")
+    leading = F.when(F.size(parts) > 1, F.transform(
+        F.sequence(F.lit(1), F.size(parts) - 1), lambda k: F.array_join(F.slice(parts, F.lit(1), k), " ")))
+    shorter = names.select("name", F.explode(leading).alias("other")).join(names.select(F.col("name").alias("other")), "other")
+    cut = F.transform(F.sequence(F.lit(1), chars), lambda k: F.concat(F.substring("name", F.lit(1), k - 1), F.substring("name", k + 1, chars)))
+    keys = names.where(chars >= min_chars).select("name", F.explode(F.array_distinct(F.array_append(cut, F.col("name")))).alias("key"))
+    close = keys.join(keys.withColumnRenamed("name", "other"), "key").where(
+        (F.col("name") != F.col("other")) & (F.levenshtein("name", "other") == 1))
+    pairs = shorter.select("name", "other").union(close.select("name", "other")).select(
+        F.least("name", "other").alias("a"), F.greatest("name", "other").alias("b")).distinct()
+    for side in "ab":
+        pairs = pairs.join(names.select(F.col("name").alias(side), F.struct(
+            (-F.col("records")).alias("r"), chars.alias("c"), F.col("name").alias("n")).alias(f"_{side}")), side)
+    first, second = F.least("_a", "_b"), F.greatest("_a", "_b")
+    found = pairs.select(second["n"].alias("alias"), first["n"].alias("canonical"), (-second["r"]).alias("alias_records"),
+                         (-first["r"]).alias("canonical_records"))
+    known = aliases.select("alias", "canonical").union(aliases.select("canonical", "alias"))
+    return found.join(known, ["alias", "canonical"], "left_anti")
