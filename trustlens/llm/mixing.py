@@ -20,7 +20,7 @@ from trustlens.session import materialize
 
 #: Weight at the start and at the end of training, by a source's overall weight: large ones fade, small ones grow.
 RAMPS = {5: (1.5, 0.5), 2: (1.0, 1.0), 1: (0.5, 1.5)}
-BUCKET_DOCS = 20_000
+BUCKET_DOCS = 2_000
 
 
 def source_targets(docs: DataFrame, source_col: str = "source", size_col: str = "size", weights: tuple = (5, 2, 1),
