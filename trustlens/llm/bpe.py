@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -45,12 +45,18 @@ class Vocabulary:
         if missing:
             raise ValueError(f"the rank file lacks {len(missing)} single bytes")
         self.byte_ids = np.array([self.ids[bytes([b])] for b in range(256)], dtype=np.int64)
-        self.pairs = {(self.ids[t[:k]] << 32) | self.ids[t[k:]]: i for t, i in self.ids.items()
-                      for k in range(1, len(t)) if t[:k] in self.ids and t[k:] in self.ids}
-        self.pair_keys = np.array(sorted(self.pairs), dtype=np.int64)
-        self.pair_ranks = np.array([self.pairs[k] for k in self.pair_keys.tolist()], dtype=np.int64)
         self.packed: dict[str, bytes] = {}
 
+    @cached_property
+    def _sorted_pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of two tokens' ids that join to a third, in order, and the ranks they join to."""
+        ids = self.ids
+        keys, ranks = (np.fromiter(x, np.int64) for x in zip(*(
+            ((ids[t[:k]] << 32) | ids[t[k:]], i) for t, i in ids.items()
+            for k in range(1, len(t)) if t[:k] in ids and t[k:] in ids)))
+        order = np.argsort(keys)
+        return keys[order], ranks[order]
+
     def encode(self, texts: Iterable[str], pattern: str) -> Iterator[bytes]:
         """Packed ids of each text."""
         cut, group, held = regex.compile(pattern), [], 0
@@ -95,7 +101,7 @@ class Vocabulary:
         tree = [NO_PAIR] * (2 * width)
 
         def pair_at(i: int) -> int:
-            rank = self.pairs.get((ids[i] << 32) | ids[after[i]]) if after[i] < n else None
+            rank = self.ids.get(self.tokens[ids[i]] + self.tokens[ids[after[i]]]) if after[i] < n else None
             return NO_PAIR if rank is None else (rank << 32) | i
 
         for i in range(n - 1):
@@ -117,9 +123,9 @@ class Vocabulary:
 
     def _pairs_at(self, left: np.ndarray, right: np.ndarray, at: np.ndarray) -> np.ndarray:
         key = (left << 32) | right
-        place = np.minimum(np.searchsorted(self.pair_keys, key), len(self.pair_keys) - 1)
-        found = (self.pair_keys[place] == key) & (right >= 0)
-        return np.where(found, (self.pair_ranks[place] << 32) | at, NO_PAIR)
+        keys, ranks = self._sorted_pairs
+        place = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+        return np.where((keys[place] == key) & (right >= 0), (ranks[place] << 32) | at, NO_PAIR)
 
     def merge_many(self, pieces: list[bytes], width: int) -> list[bytes]:
         """Packed ids of many pieces of at most ``width`` bytes (a power of two), merged side by side."""
