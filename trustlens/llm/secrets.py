@@ -146,9 +146,14 @@ def _redacted(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(out, pa.string())
 
 
-def redact_secrets(versions: DataFrame, text_col: str = "text", **scan) -> DataFrame:
-    """``versions`` with every secret span replaced by its kind in brackets."""
-    found = scan_secrets(versions, text_col, **scan)
-    clean = found.where(F.size("spans") == 0)
-    dirty = found.where(F.size("spans") > 0).withColumn(text_col, _redacted(F.col(text_col), F.col("spans")))
-    return clean.unionByName(dirty).select(*versions.columns)
+def redact_secrets(versions: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES, **scan) -> DataFrame:
+    """``versions`` with every secret span replaced by its kind in brackets.
+
+    Only texts that pass the screen are scanned and moved; all others stay where
+    they are read.
+    """
+    own = {c: f"_own_{c}" for c in ("blob", "spans") if c in versions.columns}
+    suspect = _screen(F.coalesce(F.col(text_col), F.lit("")), rules)
+    found = scan_secrets(materialize(versions.where(suspect).withColumnsRenamed(own)), text_col, rules=rules, **scan)
+    redacted = found.withColumn(text_col, _redacted(F.col(text_col), F.col("spans"))).drop("blob", "spans")
+    return versions.where(~suspect).unionByName(redacted.withColumnsRenamed({v: k for k, v in own.items()}))
