@@ -146,6 +146,18 @@ def test_url_rules_and_reputation(spark):
     assert urls.judge_urls(frame, labels.limit(0), []).where("verdict = 'allow'").count() == len(pages)
 
 
+@pytest.mark.parametrize("hot_good", [0, 0.5, 0.9, 1])
+def test_a_very_large_host_leaves_other_verdicts_alone(spark, hot_good):
+    # Made-up counts: a thousand hosts of 100 labelled pages, 50 of them all bad, and one host with a third of all pages.
+    counts = [(f"h{k}.test", 100, 0 if k < 50 else 90) for k in range(1000)] + [("hot.test", 50_000, int(50_000 * hot_good))]
+    groups = spark.createDataFrame(counts, "host string, n int, good int")
+    outcomes = groups.select("host", F.explode(F.sequence(F.lit(1), "n")).alias("k"), "good").select("host", (F.col("k") <= F.col("good")).alias("good"))
+    pages = groups.select(F.concat(F.lit("http://"), "host", F.lit("/")).alias("url"))
+    blocked = {r["host"] for r in urls.judge_urls(pages, outcomes, []).where("verdict = 'block'").collect()}
+    assert blocked - {"hot.test"} == {f"h{k}.test" for k in range(50)}
+    assert ("hot.test" in blocked) == (hot_good == 0)
+
+
 def test_licences_are_read_or_inherited(spark):
     files = [("p/LICENSE", "Released under the MIT License."), ("p/a/LICENSE.txt", "Licensed under the Apache License, Version 2.0."),
              ("p/x.py", "code"), ("p/a/b/y.py", None), ("p/a/z.py", "# Licensed under CC BY-NC 4.0.\ncode"), ("q/w.py", "the license plate"),

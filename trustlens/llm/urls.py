@@ -19,6 +19,8 @@ from trustlens.session import materialize
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Suffixes of more than one label under which domains are registered.
 LONG_SUFFIXES = ("ac.uk", "co.jp", "co.kr", "co.nz", "co.uk", "com.au", "com.br", "com.cn", "gov.uk", "org.uk")
+#: Candidates for how much groups differ: the correlation of two pages of one group, from 0.001 to 0.5.
+SPREADS = [0.001 * 500 ** (k / 48) for k in range(49)]
 
 
 class UrlRule(NamedTuple):
@@ -60,18 +62,19 @@ def matching_rule(name: Column, at: Column, rules: list[UrlRule]) -> Column:
 
 
 def _prior_weight(groups: DataFrame) -> float:
-    """Weight of the beta prior, in labelled pages, by the method of moments.
+    """Weight of the beta prior, in labelled pages: the most likely one of ``SPREADS``.
 
-    ``groups`` has ``good`` of ``n`` pages per group and the prior ``mean``. The
-    more the groups differ beyond chance, the smaller the weight.
+    ``groups`` has ``good`` of ``n`` pages per group and the prior ``mean``. A
+    group's count varies by ``1 + (n - 1) * spread`` times what chance gives, so
+    under a normal likelihood a group of any size counts as about one observation.
     """
-    chance = F.col("mean") * (1 - F.col("mean"))
-    r = groups.where("n > 0").agg(
-        F.sum((F.col("good") - F.col("n") * F.col("mean")) ** 2 - F.col("n") * chance).alias("excess"),
-        F.sum(F.col("n") * (F.col("n") - 1) * chance).alias("pairs")).first()
-    if not r["pairs"]:
+    surprise = (F.col("good") - F.col("n") * F.col("mean")) ** 2 / (F.col("n") * F.col("mean") * (1 - F.col("mean")))
+    factors = [1 + (F.col("n") - 1) * spread for spread in SPREADS]
+    costs = groups.where("n > 1").select("n", surprise.alias("surprise")).agg(
+        *[F.sum(F.log(factor) + F.col("surprise") / factor) for factor in factors]).first()
+    if costs[0] is None:
         return 10.0
-    return 1 / min(max(r["excess"] / r["pairs"], 1e-3), 0.5) - 1
+    return 1 / min(zip(costs, SPREADS))[1] - 1
 
 
 def host_reputation(outcomes: DataFrame, hosts: DataFrame) -> DataFrame:
