@@ -171,6 +171,46 @@ def test_licences_are_read_or_inherited(spark):
     assert licences.licences(spark.createDataFrame([], "path string, text string")).count() == 0
 
 
+BSD_HEADER = """# Copyright 2020 The Example Authors
+#
+# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are
+# met:
+import os
+"""
+APACHE_HEADER = """// Copyright 2020 The Example Authors. All rights reserved.
+//
+// Licensed under the Apache License, Version 2.0 (the "License");
+// you may not use this file except in compliance with the License.
+// You may obtain a copy of the License at
+//
+//     http://www.apache.org/licenses/LICENSE-2.0
+
+package main
+"""
+
+
+def test_tags_and_headers_are_recognised(spark):
+    said = [
+        ("// SPDX-License-Identifier: MIT\ncode", ["MIT"]), ("/* SPDX-License-Identifier: Apache-2.0 */", ["Apache-2.0"]),
+        ("# SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR Zlib", ["GPL-2.0", "Zlib"]),
+        (BSD_HEADER, ["BSD-3-Clause"]), (APACHE_HEADER, ["Apache-2.0"]),
+    ]
+    files = spark.createDataFrame([(f"{k:02}.txt", text) for k, (text, _) in enumerate(said)], "path string, text string")
+    got = {r["path"]: r["licences"] for r in licences.licences(files).collect()}
+    assert [got[f"{k:02}.txt"] for k in range(len(said))] == [names for _, names in said]
+
+
+def test_whole_licence_files_cover_their_directories(spark):
+    texts = dict(licences.full_texts())
+    files = [row for name, text in texts.items() for row in [
+        (f"{name}/LICENSE", "Copyright (c) 2020 The Example Authors\n\n" + text), (f"{name}/src/main.c", "int main;")]]
+    got = {r["path"]: (r["licences"], r["origin"]) for r in
+           licences.licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert {n: got[f"{n}/LICENSE"] for n in texts} == {n: ([n], "own") for n in texts}
+    assert {n: got[f"{n}/src/main.c"] for n in texts} == {n: ([n], "inherited") for n in texts}
+
+
 def test_neighbours_reach_the_promised_recall(spark):
     rng = np.random.default_rng(2)
     v = rng.normal(size=(3000, 16)).astype(np.float32)
