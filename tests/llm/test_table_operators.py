@@ -171,6 +171,18 @@ def test_licences_are_read_or_inherited(spark):
     assert licences.licences(spark.createDataFrame([], "path string, text string")).count() == 0
 
 
+LIBRARY_HEADER = """/* This library is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU Lesser General Public
+ * License as published by the Free Software Foundation; either
+ * version {} of the License, or (at your option) any later version.
+ *
+ * This library is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the GNU
+ * Lesser General Public License for more details.
+ */
+int main;
+"""
 BSD_HEADER = """# Copyright 2020 The Example Authors
 #
 # Redistribution and use in source and binary forms, with or without
@@ -190,11 +202,20 @@ package main
 """
 
 
-def test_tags_and_headers_are_recognised(spark):
+def test_headers_and_close_licences_are_told_apart(spark):
     said = [
         ("// SPDX-License-Identifier: MIT\ncode", ["MIT"]), ("/* SPDX-License-Identifier: Apache-2.0 */", ["Apache-2.0"]),
         ("# SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR Zlib", ["GPL-2.0", "Zlib"]),
         (BSD_HEADER, ["BSD-3-Clause"]), (APACHE_HEADER, ["Apache-2.0"]),
+        (LIBRARY_HEADER.format("2.1"), ["LGPL-2.1"]), (LIBRARY_HEADER.format("3"), ["LGPL-3.0"]),
+        (LIBRARY_HEADER.format("2").replace("Lesser ", "").replace("library", "program"), ["GPL-2.0"]),
+        (LIBRARY_HEADER.format("3").replace("Lesser ", "").replace("library", "program"), ["GPL-3.0"]),
+        (LIBRARY_HEADER.format("3").replace("Lesser ", "Affero ").replace("library", "program"), ["AGPL-3.0"]),
+        ("Licensed under CC BY 4.0.", ["CC-BY-4.0"]), ("Licensed under CC BY-SA 4.0.", ["CC-BY-SA-4.0"]),
+        ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]), ("GNU General Public License, version 2", ["GPL-2.0"]),
+        ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"]),
+        ("Licensed under the BSD 2-Clause License.", ["BSD-2-Clause"]), ("Licensed under the BSD 3-Clause License.", ["BSD-3-Clause"]),
+        ("Licensed under the Eclipse Public License, Version 2.0.", []),
     ]
     files = spark.createDataFrame([(f"{k:02}.txt", text) for k, (text, _) in enumerate(said)], "path string, text string")
     got = {r["path"]: r["licences"] for r in licences.licences(files).collect()}

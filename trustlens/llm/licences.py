@@ -25,8 +25,11 @@ _GPL_HEADER = ("This program is free software: you can redistribute it and/or mo
                "by the Free Software Foundation, either version {} of the License, or (at your option) any later version. This program "
                "is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
                "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {} for more details.")
-_GNU = [("GPL-3.0", "General Public License", "3")]
-_CC = [("BY", "Attribution"), ("BY-NC", "Attribution-NonCommercial")]
+_GNU = [("GPL-2.0", "General Public License", "2"), ("GPL-3.0", "General Public License", "3"),
+        ("LGPL-2.1", "Lesser General Public License", "2.1"), ("LGPL-3.0", "Lesser General Public License", "3"),
+        ("AGPL-3.0", "Affero General Public License", "3")]
+_CC = [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+       ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]
 #: SPDX identifiers with the short notices and standard headers they are known by.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
@@ -49,6 +52,7 @@ TEMPLATES = [
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
                      "that the following conditions are met"),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
     ("ISC", "Released under the ISC License."),
     *[(f"CC-{short}-4.0", f"Licensed under CC {short} 4.0.") for short, _ in _CC],
     *[(f"CC-{short}-4.0", f"Licensed under the Creative Commons {name} 4.0 International License.") for short, name in _CC],
@@ -62,9 +66,15 @@ _BSD_TERMS = "redistribution and use in source and binary forms"
 MARKS = {
     "MIT": r"\bmit licen[cs]e\b|\blicen[cs]ed? (?:under )?(?:the )?mit\b|permission is hereby granted free of charge",
     "Apache-2.0": r"\bapache (?:software )?(?:licen[cs]e )?(?:version |v ?)?2\b",
+    "GPL-2.0": _PLAIN_GPL + r"(?=.*(?:version |\bv ?|gpl ?v?)2\b(?! 1\b))",
     "GPL-3.0": _PLAIN_GPL + r"(?=.*(?:version |\bv ?|gpl ?v?)3\b)",
+    "LGPL-2.1": r"^(?=.*(?:(?:lesser|library) general public licen[cs]e|\blgpl))(?=.*(?:version |\bv ?|gpl ?v?)2 1\b)",
+    "LGPL-3.0": r"^(?=.*(?:lesser general public licen[cs]e|\blgpl))(?=.*(?:version |\bv ?|gpl ?v?)3\b)",
+    "AGPL-3.0": r"^(?=.*(?:affero general public licen[cs]e|\bagpl))(?=.*(?:version |\bv ?|gpl ?v?)3\b)",
     "BSD-3-Clause": rf"\bbsd (?:style|3|licen[cs]e)\b|\b(?:3 clause|new|modified) bsd\b|^(?!.*all advertising materials).*{_BSD_TERMS}"
                     r"(?:.*endorse or promote|(?!.*redistributions in binary form))",
+    "BSD-2-Clause": rf"\bbsd 2\b|\b(?:2 clause|simplified) bsd\b|{_BSD_TERMS}(?!.*(?:endorse or promote|all advertising materials))"
+                    r".*redistributions in binary form",
     "ISC": r"\bisc\b|with or without fee is hereby granted provided that the above copyright notice",
     "MPL-2.0": r"\b(?:mozilla public licen[cs]e|mpl) (?:version |v ?)?2\b",
 } | {f"CC-{short}-4.0": rf"\b(?:{short.lower().replace('-', ' ')}|{name.lower().replace('-', ' ')}) 4\b" for short, name in _CC}
@@ -94,8 +104,16 @@ def _notices(text: Column, whole: Column) -> Column:
 
 
 def full_texts() -> list[tuple[str, str]]:
-    """SPDX identifiers with whole licence texts."""
+    """SPDX identifiers with whole licence texts.
+
+    AGPL-3.0 has the terms of GPL-3.0 but for one section, and the Creative
+    Commons licences share most of theirs, so one text with the names changed
+    stands for each of these.
+    """
     texts = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))}
+    texts["AGPL-3.0"] = texts["GPL-3.0"].replace("GNU General", "GNU Affero General").replace("GNU GENERAL", "GNU AFFERO GENERAL")
+    for short, name in _CC:
+        texts.setdefault(f"CC-{short}-4.0", texts["CC-BY-SA-4.0"].replace("Attribution-ShareAlike", name))
     return list(texts.items())
 
 
