@@ -46,16 +46,25 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}", 20, 0, ("akia",)),
     Rule("hex", r"[0-9a-f]{24,}", 24),
 )
+#: What may stand between the lines of a key: white space, also escaped, and marks of quotes and comments.
+_BREAK = r"""(?:[\s>#*"',]|\\[nrt]?)"""
+#: A key up to the END line of its kind. Without one, only header lines and lines that look like key data belong to it:
+#: long runs of base64, or shorter ones that fill the rest of a line and are no plain word.
+PRIVATE_KEY = (
+    r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?)-----"
+    r"(?:(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END \1-----"
+    rf"|(?:(?:{_BREAK}++[A-Za-z][A-Za-z0-9-]*+:[^\r\n\\]*+)*+"
+    rf"(?:{_BREAK}++(?:[A-Za-z0-9+/]{{32,}}+=*+"
+    r"""|(?=[A-Za-z]*+[0-9+/=]|[A-Za-z]{16})[A-Za-z0-9+/=]{4,}+(?=["',\x20\t]*+(?:[\r\n\\]|\Z))))++)?)""")
 #: Formats with a fixed mark: key files, signed web tokens, code-hosting and chat tokens.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]*(?:-----END [A-Z ]*PRIVATE KEY-----)?",
-         screen=("private key-----",)),
+    Rule("private_key", PRIVATE_KEY, screen=("private key-----", "private key block-----")),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", screen=("eyj",)),
     Rule("host_token", r"gh[pousr]_[A-Za-z0-9]{36,}", screen=("ghp_", "gho_", "ghu_", "ghs_", "ghr_")),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}", screen=("xox",)),
 )
 RULES = BASE_RULES + FORMAT_RULES
-RULE_VERSION = "2"
+RULE_VERSION = "3"
 SPANS = T.ArrayType(T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
 
