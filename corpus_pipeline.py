@@ -23,9 +23,18 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of exact and near copies stays."""
-    groups = neardup.near_duplicates(docs)
-    return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of exact and near copies stays.
+
+    Rows are told apart by id and text, as an id may stand on several texts; of
+    rows that repeat both, one stays.
+    """
+    digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+    rows = docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", digest.alias("digest")))
+    groups = neardup.near_duplicates(rows, id_col="_row").groupBy("_row").agg(F.count("*").alias("n"), F.first("kept").alias("kept"))
+    special = materialize(groups.where("n > 1 or not kept"))
+    single = rows.join(special, "_row", "left_anti")
+    repeated = rows.join(special.where("kept"), "_row", "left_semi").dropDuplicates(["_row"])
+    return single.unionByName(repeated).select(*docs.columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
