@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trustlens.llm import bpe, chat, langid, mixing, neardup, neighbours, quality, secrets, urls
+from trustlens.llm import bpe, chat, hard_negatives, langid, manifest, mixing, neardup, neighbours, quality, repeats, secrets, urls
 from trustlens.llm.words import words
 from trustlens.session import materialize
 
@@ -34,6 +35,10 @@ def default_rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
+#: Columns of a document's leaf, before its text.
+_LEAF = ("doc_id", "source", "lang", "n_chars")
+
+
 def _of_kinds(kinds: list[str]):
     return F.filter("spans", lambda s: s["kind"].isin(kinds))
 
@@ -115,3 +120,34 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, by inner product."""
     vectors = _table(spark, data_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors)
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proof of every document, checked against a copy in which every fifth one has lost its capital letters."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    leaves = docs.select("doc_id", "source", manifest.row_digest(*_LEAF, "text").alias("leaf"),
+                         F.when(tampered, manifest.row_digest(*_LEAF, lowered)).alias("tampered"))
+    proven = manifest.manifest(leaves, digest_col="leaf")
+    folded = proven.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("path")).alias("proof_sha256"),
+                           manifest.fold(F.coalesce("tampered", "leaf"), F.col("path")).alias("folded_root"))
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def embedding_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, in steps of 1/256; every seventh row bears the next label, as if mislabelled."""
+    rows = _table(spark, data_dir, "embeddings")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    rows = rows.where(finite).select("vec_id", label.alias("label"), whole.alias("vector"))
+    return hard_negatives.hard_negatives(rows, F.col("vec_id") % 100 == 0)
+
+
+def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 400 bytes or more that stand anywhere else, as counts and a digest."""
+    cut = repeats.remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), removed.alias("n_removed"),
+                      F.size("repeats").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
