@@ -25,6 +25,7 @@ from trustlens.operators import joins
 from trustlens.operators.features import review_features
 from trustlens.operators.outliers import cap_at_quantile
 from trustlens.plans import cleaning as clean_plan
+from trustlens.plans import history, influence
 from trustlens.plans import scoring as score_plan
 from trustlens.session import materialize, new_output_dir
 from trustlens.sources import jsonl
@@ -612,3 +613,30 @@ def score_delivered_files(spark: SparkSession, data_dir: str, settings: Settings
     return _written(spark, scored.join(catalog.select("parent_asin", "product_title", "product_store"), "parent_asin").select(
         "parent_asin", "product_title", "product_store", "review_count", "avg_rating", "confidence_score", "reliability_score"),
         "scored_products")
+
+
+# ---------------------------------------------------------------- scores through time
+
+def reliability_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Both scores of every product at the start of each quarter (written)."""
+    rows = clean_plan.clean_review_rows(_reviews(spark, data_dir), settings)
+    scored = history.scores_over_time(rows, score_plan.catalog_keys(_meta(spark, data_dir)), history.quarter_starts(), settings)
+    return _written(spark, scored.select(F.date_from_unix_date((F.col("as_of") / 86_400_000_000).cast("int")).alias("as_of"),
+                                         "parent_asin", "review_count", "confidence_score", "reliability_score"), "reliability_history")
+
+
+def score_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT,
+                   as_of: datetime = datetime(2022, 10, 1, tzinfo=timezone.utc), following_days: int = 365) -> DataFrame:
+    """Per band of reliability at ``as_of``, how far mean ratings moved in the days that followed."""
+    rows = materialize(_population(spark, data_dir, settings).select(
+        "parent_asin", "user_id", "review_seq", "user_rating", "date_reviewed", "verified_purchases", "helpful_votes"))
+    scored = history.scores_over_time(rows, rows.select("parent_asin").distinct(), [as_of], settings)
+    return reports.score_backtest(rows, scored, as_of, following_days)
+
+
+def reviewer_score_influence(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT, min_reviews: int = 10) -> DataFrame:
+    """Per reviewer of ``min_reviews`` or more, how the scores of their products change without them; scores of each product are written."""
+    reviews = _reviews(spark, data_dir)
+    prolific = reviews.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count("*").alias("n")).where(F.col("n") >= min_reviews)
+    pairs = influence.scores_without(_population(spark, data_dir, settings), prolific.select("user_id"), settings)
+    return influence.reviewer_influence(_written(spark, pairs, "scores_without_reviewer"))

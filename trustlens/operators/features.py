@@ -41,12 +41,12 @@ def recent_cutoff(settings: Settings) -> Column:
     return F.timestamp_micros(F.lit(as_of_micros(settings) - settings.recent_days * _DAY_MICROS))
 
 
-def reviewer_partials(rows: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Level 1: additive partials per (product, reviewer)."""
+def reviewer_partials(rows: DataFrame, settings: Settings = DEFAULT, also_by: tuple[str, ...] = ()) -> DataFrame:
+    """Level 1: additive partials per (product, reviewer) and the columns ``also_by``."""
     r = nan_to_null("user_rating")
     d = r - F.lit(_SHIFT)
     verified = F.coalesce(F.col("verified_purchases").cast("boolean"), F.lit(False))
-    return rows.groupBy("parent_asin", "user_id").agg(
+    return rows.groupBy("parent_asin", "user_id", *also_by).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(verified).alias("verified"),
         F.count(r).alias("rated"),
@@ -120,11 +120,13 @@ def _moment_columns(settings: Settings) -> dict[str, Column]:
     }
 
 
-def finish_features(products: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Turn merged partials into the named per-product features."""
-    age = F.floor(
-        (F.lit(as_of_micros(settings)) - F.unix_micros("first_date")) / F.lit(float(_DAY_MICROS))
-    ).cast("long")
+def finish_features(products: DataFrame, settings: Settings = DEFAULT, as_of: Column | None = None) -> DataFrame:
+    """Turn merged partials into the named per-product features.
+
+    ``as_of`` (microseconds) replaces that of ``settings`` where rows have their own.
+    """
+    now = F.lit(as_of_micros(settings)) if as_of is None else as_of
+    age = F.floor((now - F.unix_micros("first_date")) / F.lit(float(_DAY_MICROS))).cast("long")
     out = products.withColumns(_moment_columns(settings)).withColumns({
         "verified_ratio": F.col("verified_purchases") / F.col("review_count"),
         "review_age_days": age,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -213,3 +215,20 @@ def prolific_stock_reviewers(reviews: DataFrame, min_reviews: int = 10, stock_us
         (F.sum(F.when(stock, F.col("n")).otherwise(0)) / F.sum("n")).alias("stock_text_share"),
     ).where(F.col("reviews") >= min_reviews)
     return out.withColumn("suspicious", (F.col("five_star_share") >= 0.9) & (F.col("stock_text_share") >= 0.5))
+
+
+def score_backtest(rows: DataFrame, scored: DataFrame, as_of: datetime, following_days: int = 365) -> DataFrame:
+    """Compare products' mean ratings up to ``as_of`` with those of the days after it, by band of reliability.
+
+    A band holds scores above the next lower whole number; band 0 only zeros.
+    Means over products count each product once and only those rated both before and after.
+    """
+    rating, since = nan_to_null("user_rating"), F.unix_micros("date_reviewed") - int(as_of.timestamp()) * 1_000_000
+    later = (since > 0) & (since <= following_days * _DAY_MICROS)
+    means = rows.groupBy("parent_asin").agg(
+        F.avg(F.when(since <= 0, rating)).alias("before"), F.avg(F.when(later, rating)).alias("after"), F.count(F.when(later, rating)).alias("n"))
+    followed = F.col("before").isNotNull() & F.col("after").isNotNull()
+    return scored.select("parent_asin", F.ceil(F.round("reliability_score", 9)).cast("int").alias("band")).join(means, "parent_asin").groupBy("band").agg(
+        F.count("*").alias("products"), F.count_if(followed).alias("followed"), F.sum(F.when(followed, F.col("n")).otherwise(0)).alias("later_ratings"),
+        F.avg(F.when(followed, F.col("before"))).alias("avg_before"), F.avg(F.when(followed, F.col("after"))).alias("avg_after"),
+        F.round(F.avg(F.when(followed, F.abs(F.col("after") - F.col("before")))), 9).alias("mean_gap"))
