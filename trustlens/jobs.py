@@ -25,7 +25,7 @@ from trustlens.operators import joins
 from trustlens.operators.features import review_features
 from trustlens.operators.outliers import cap_at_quantile
 from trustlens.plans import cleaning as clean_plan
-from trustlens.plans import history, influence
+from trustlens.plans import history, influence, intake
 from trustlens.plans import scoring as score_plan
 from trustlens.session import materialize, new_output_dir
 from trustlens.sources import jsonl
@@ -640,3 +640,10 @@ def reviewer_score_influence(spark: SparkSession, data_dir: str, settings: Setti
     prolific = reviews.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count("*").alias("n")).where(F.col("n") >= min_reviews)
     pairs = influence.scores_without(_population(spark, data_dir, settings), prolific.select("user_id"), settings)
     return influence.reviewer_influence(_written(spark, pairs, "scores_without_reviewer"))
+
+
+def delivery_intake(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Take the next delivery into a review table published from all earlier ones; returns each new line's status."""
+    folder = new_output_dir(spark, "published_reviews")
+    intake.take_delivery(spark, _reviews(spark, data_dir), folder, settings)
+    return intake.take_delivery(spark, load_table(spark, data_dir, "new_reviews"), folder, settings)
