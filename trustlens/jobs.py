@@ -19,7 +19,7 @@ from trustlens.functions.arrays import clean_list_text
 from trustlens.functions.numbers import nan_to_null
 from trustlens.functions.text import clean_text as clean_text_col
 from trustlens.functions.text import remove_special_chars as remove_special_chars_col
-from trustlens.operators import approx, bundles, cleaning, graph, quality, refinement, reports, similarity
+from trustlens.operators import approx, bundles, cleaning, consensus, graph, quality, refinement, reports, similarity
 from trustlens.operators import signals, validation
 from trustlens.operators import joins
 from trustlens.operators.features import review_features
@@ -647,3 +647,40 @@ def delivery_intake(spark: SparkSession, data_dir: str, settings: Settings = DEF
     folder = new_output_dir(spark, "published_reviews")
     intake.take_delivery(spark, _reviews(spark, data_dir), folder, settings)
     return intake.take_delivery(spark, load_table(spark, data_dir, "new_reviews"), folder, settings)
+
+
+def prepare_for_merge(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Catalogue side of the merge, one row per product; the review side is written."""
+    review_side, catalog_side = clean_plan.prepare_for_merge(_reviews(spark, data_dir), _meta(spark, data_dir), settings)
+    write_table(review_side, new_output_dir(spark, "merge_reviews"))
+    return catalog_side
+
+
+def consensus_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most likely true sentiment of every labelled review; annotators' accuracies are written."""
+    found, annotators = consensus.consensus_sentiment(_labels(spark, data_dir))
+    write_table(annotators, new_output_dir(spark, "annotator_accuracy"))
+    return found
+
+
+def _brands(spark, d) -> DataFrame:
+    first = clean_plan.first_catalog_records(_meta(spark, d)).select("parent_asin", "product_store")
+    return cleaning.normalize_brand(first, _aliases(spark, d))
+
+
+def brand_year_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reliability breakdown by brand and year, with subtotals for brands, years and everything."""
+    return reports.brand_year_breakdown(_population(spark, data_dir), _brands(spark, data_dir))
+
+
+def brand_reviewer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated reviewers of every brand by month, year and in total; the monthly sketches are written."""
+    rows = _reviews(spark, data_dir).where("user_id is not null and timestamp is not null").select("parent_asin", "user_id", "timestamp")
+    sketches = approx.reviewer_sketches(rows.join(_brands(spark, data_dir), "parent_asin"))
+    return approx.brand_reviewer_reach(_written(spark, sketches, "reviewer_sketches"))
+
+
+def credible_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Star ratings without doubtful reviews, beside the listed ones (written)."""
+    records = cleaning.dedup_meta(_meta(spark, data_dir).where("parent_asin is not null"))
+    return _written(spark, reports.credible_ratings(review_drilldown(spark, data_dir), records), "credible_ratings")

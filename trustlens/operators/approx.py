@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -28,3 +28,28 @@ def approx_helpful_vote_cap(reviews: DataFrame, q: float = 0.99, accuracy: int =
         F.count(F.lit(1)).alias("products"),
         F.percentile_approx(F.col("total").cast("double"), q, accuracy).cast("double").alias("cap"),
     )
+
+
+def reviewer_sketches(rows: DataFrame, size_log2: int = 13) -> DataFrame:
+    """Reviews, and a mergeable sketch of their reviewers, per ``product_store`` and month.
+
+    A sketch takes at most ``2 ** size_log2`` bytes; estimates from any number of
+    merged ones err by about 1.2% at 13.
+    """
+    month = F.trunc(F.date_from_unix_date(F.floor(F.col("timestamp") / 86_400_000).cast("int")), "month")
+    return rows.groupBy("product_store", month.alias("month")).agg(
+        F.count("*").alias("reviews"), F.hll_sketch_agg("user_id", size_log2).alias("sketch"))
+
+
+def reviewers_in(sketches: DataFrame, *by: str) -> DataFrame:
+    """Estimated distinct reviewers of the chosen ``sketches`` (any months and brands), in total or by columns."""
+    return sketches.groupBy(*by).agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("users"))
+
+
+def brand_reviewer_reach(sketches: DataFrame) -> DataFrame:
+    """Estimated reviewers of every brand in each month, the twelve months up to it, and all months up to it."""
+    brand = Window.partitionBy("product_store").orderBy(F.year("month") * 12 + F.month("month"))
+    frames = {"month_users": brand.rangeBetween(0, 0), "year_users": brand.rangeBetween(-11, 0),
+              "total_users": brand.rangeBetween(Window.unboundedPreceding, 0)}
+    return sketches.select("product_store", "month", "reviews", *[
+        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(frame)).alias(name) for name, frame in frames.items()])

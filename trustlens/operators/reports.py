@@ -232,3 +232,42 @@ def score_backtest(rows: DataFrame, scored: DataFrame, as_of: datetime, followin
         F.count("*").alias("products"), F.count_if(followed).alias("followed"), F.sum(F.when(followed, F.col("n")).otherwise(0)).alias("later_ratings"),
         F.avg(F.when(followed, F.col("before"))).alias("avg_before"), F.avg(F.when(followed, F.col("after"))).alias("avg_after"),
         F.round(F.avg(F.when(followed, F.abs(F.col("after") - F.col("before")))), 9).alias("mean_gap"))
+
+
+def brand_year_breakdown(rows: DataFrame, stores: DataFrame, min_words: int = 5) -> DataFrame:
+    """Volume, reviewer diversity and content quality by brand and year, by brand, by year and overall.
+
+    ``rows`` are the cleaned reviews of scored products, ``stores`` has the
+    ``product_store`` of each. One pass: rows are counted once for their year and
+    once for all years by product and reviewer, then by product, then by brand and
+    for all brands. Undated reviews are a year of their own, null.
+    """
+    sums = ("reviews", "short", "rich_sum", "rich_n")
+    counted = review_text_quality(rows, min_words).groupBy("parent_asin", "user_id", F.year(utc_day("date_reviewed")).alias("year")).agg(
+        F.count("*").alias("reviews"), F.count_if("is_short").alias("short"), F.sum("richness").alias("rich_sum"), F.count("richness").alias("rich_n"))
+    reviewer, year, store = [F.col("parent_asin"), F.col("user_id")], F.col("year"), F.col("product_store")
+    pairs = counted.groupingSets([[*reviewer, year], reviewer], *reviewer, year).agg(
+        F.grouping("year").alias("all_years"), *[F.sum(c).alias(c) for c in sums])
+    products = pairs.groupBy("parent_asin", "year", "all_years").agg(F.count("*").alias("pairs"), *[F.sum(c).alias(c) for c in sums])
+    view = [year, F.col("all_years")]
+    levels = products.join(stores.select("parent_asin", "product_store"), "parent_asin").groupingSets([[store, *view], view], store, *view).agg(
+        F.grouping("product_store").alias("all_brands"), F.count("*").alias("products"), F.sum("pairs").alias("pairs"), *[F.sum(c).alias(c) for c in sums])
+    by_year, by_brand = F.col("all_years") == 0, F.col("all_brands") == 0
+    level = F.when(by_year & by_brand, "brand_year").when(by_brand, "brand").when(by_year, "year").otherwise("all")
+    return levels.select(level.alias("level"), "product_store", "year", "products", "reviews", (F.col("pairs") / F.col("reviews")).alias("diversity"),
+                         (F.col("short") / F.col("reviews")).alias("short_share"), F.try_divide("rich_sum", "rich_n").alias("richness"))
+
+
+def credible_ratings(flagged: DataFrame, records: DataFrame) -> DataFrame:
+    """Star rating of every product with and without its doubtful reviews, beside the one its listing shows.
+
+    ``flagged`` comes from ``review_drilldown``. Copied texts, reviewers who
+    reviewed the product before, and days with a burst of reviews make a rating
+    doubtful. ``records`` has each product's ``average_rating``.
+    """
+    rating = F.when(F.col("user_rating").between(1, 5), F.col("user_rating"))
+    credible = F.when(~(F.col("duplicate_text") | F.col("repeat_reviewer") | F.col("burst_day")), rating)
+    found = flagged.groupBy("parent_asin").agg(
+        F.count(rating).alias("ratings"), F.avg(rating).alias("avg_rating"), F.count(credible).alias("credible_count"), F.avg(credible).alias("credible_avg"))
+    listed = records.select("parent_asin", nan_to_null("average_rating").alias("listed_rating"))
+    return found.join(listed, "parent_asin").withColumn("overstated_by", F.round(F.col("listed_rating") - F.col("credible_avg"), 9))
