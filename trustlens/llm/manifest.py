@@ -146,8 +146,8 @@ def manifest(rows: DataFrame, group_col: str = "source", id_col: str = "doc_id",
     """
     kept = [c for c in rows.columns if c not in ("subroot", "root", "path")]
     group = F.coalesce(F.concat(F.lit("="), F.col(group_col).cast("string")), F.lit(""))
-    floors = _floors(rows.select(group.alias("tree"), F.col(id_col).alias("id"), F.col(digest_col).alias("digest"),
-                                 F.struct(*kept).alias("row")), ["id"])
+    leaves = rows.select(group.alias("tree"), F.col(id_col).alias("id"), F.col(digest_col).alias("digest"), F.struct(*kept).alias("row"))
+    floors = _floors(materialize(leaves), ["id"])
     groups = floors[-1].select(F.lit("").alias("tree"), F.col("tree").alias("group"), "digest")
     upper = _floors(groups, ["group"])
     total = upper[-1].select("tree", F.col("digest").alias("subroot"), F.col("digest").alias("root"), F.array().cast(PATH).alias("path"))
