@@ -11,3 +11,38 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     assert len(kept) == 4
     assert {(1, texts["a"]), (2, texts["b"]), (4, None)} < set(kept)
     assert len([i for i, _ in kept if i == 3]) == 1
+
+
+def test_every_stage_handles_odd_rows(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    text = docs.where("lang = 'en' and length(text) > 300").select("text").first()[0]
+    key = "AKIA" + "ABCDEFGHIJ234567"  # made up for this test
+    odd = [(900001, None, None, None, None), (900002, "", "en", "web", 0), (900003, f"{text} {key}", None, "web", 5), (900003, f"{text} {key}", None, "web", 5)]
+    docs = docs.unionByName(spark.createDataFrame(odd, "doc_id long, text string, lang string, source string, n_chars long")).cache()
+
+    known = corpus_pipeline.identify_languages(spark, docs, "")
+    langs = {r["doc_id"]: r["lang"] for r in known.collect()}
+    assert known.columns == docs.columns and langs[900003] == "en" and 900001 not in langs and 900002 not in langs
+
+    clean = corpus_pipeline.remove_secrets(spark, docs, "")
+    texts = {r["doc_id"]: r for r in clean.collect()}
+    assert clean.columns == docs.columns and clean.count() == docs.count()
+    assert key not in texts[900003]["text"] and texts[900003]["text"].startswith(text)
+    assert texts[900003]["n_chars"] == len(texts[900003]["text"]) and texts[900001]["text"] is None
+
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    words = {r["doc_id"]: len((r["text"] or "").split()) for r in docs.collect()}
+    taken = [words[r["doc_id"]] for r in mixed.collect()]
+    assert mixed.columns == docs.columns and abs(sum(taken) - 1.5 * sum(words.values())) < 0.1 * sum(words.values())
+
+    tokens = {r["doc_id"]: r for r in corpus_pipeline.tokenize(spark, docs, "").collect()}
+    assert tokens[900001]["n_tokens"] == tokens[900002]["n_tokens"] == 0 < tokens[900003]["n_tokens"]
+
+
+def test_only_rows_with_a_key_are_sure_to_pass(spark):
+    from trustlens.llm.membership import possibly_in
+
+    keys, rows = spark.range(0, 3000, 3), spark.range(20_000)
+    passed = {r["id"] for r in rows.where(possibly_in(keys, "id")("id")).collect()}
+    assert set(range(0, 3000, 3)) <= passed and len(passed) < 4000
+    assert rows.where(possibly_in(keys.limit(0), "id")("id")).count() == 0

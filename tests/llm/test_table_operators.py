@@ -252,3 +252,10 @@ def test_neighbours_reach_the_promised_recall(spark):
     few = frame.where("vec_id < 4")
     assert neighbours.nearest_neighbours(few, few).count() == 12
     assert neighbours.nearest_neighbours(frame.limit(0), frame.limit(0)).count() == 0
+
+
+def test_many_rows_that_repeat_an_id_and_text(spark):
+    base, copy = varied_copies(2, 300, 4, seed=11)
+    rows = [(1, base, None)] * 3000 + [(2, copy, None)] * 3000
+    found = neardup.near_duplicates(spark.createDataFrame(rows, DOCS)).groupBy("doc_id", "component_id").count().collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 3000), (2, 1, 3000)]

@@ -201,7 +201,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     wanted = materialize(shared.select("node").distinct().join(nodes.drop("bands"), "node"))
     texts = docs.join(wanted.select(F.col("first_id").alias("id")).distinct(), "id", "left_semi")
     sets = materialize(texts.select(_contents.asNondeterministic()("text").alias("c")).select("c.*")
-                       .join(wanted.select("node", "content"), "content").drop("content"))
+                       .join(wanted.select("node", "content"), "content").dropDuplicates(["content"]).drop("content"))
 
     stars = shared.where("node != lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct()
     near = _with_both(stars, sets, "sketch").where(_estimate("sketch_a", "sketch_b") >= likely(similarity))
