@@ -7,11 +7,14 @@ stage's documents. All stages but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trustlens.llm import bpe, langid, mixing, neardup, secrets
 from trustlens.llm.jobs import default_rank_file
+from trustlens.llm.membership import possibly_in
 from trustlens.llm.words import words
 from trustlens.session import materialize
 
@@ -26,15 +29,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """One document of each group of exact and near copies stays.
 
     Rows are told apart by id and text, as an id may stand on several texts; of
-    rows that repeat both, one stays.
+    rows that repeat both, one stays. Only texts of rows that may go are moved.
     """
     digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
     rows = docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", digest.alias("digest")))
     groups = neardup.near_duplicates(rows, id_col="_row").groupBy("_row").agg(F.count("*").alias("n"), F.first("kept").alias("kept"))
     special = materialize(groups.where("n > 1 or not kept"))
-    single = rows.join(special, "_row", "left_anti")
-    repeated = rows.join(special.where("kept"), "_row", "left_semi").dropDuplicates(["_row"])
-    return single.unionByName(repeated).select(*docs.columns)
+    affected = possibly_in(special, "_row")
+    moved = rows.where(affected("_row")).join(special, "_row", "left")
+    repeated = moved.where("kept").dropDuplicates(["_row"])
+    parts = [rows.where(~affected("_row")), moved.where("kept is null"), repeated]
+    return reduce(DataFrame.union, [part.select(*docs.columns) for part in parts])
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
