@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from trustlens.session import materialize
 
 #: 32 MB; a sixteenth of the rows without a key pass by chance at 17 million keys.
 MOST_BITS = 1 << 28
+#: Spark's bitmap functions number bits within pages of this size.
 _PAGE = 1 << 15
 
 
@@ -24,16 +24,14 @@ def possibly_in(keys: DataFrame, column: str) -> Callable[[str], Column]:
     """A function of a column name: false only where that column's value isn't in ``column`` of ``keys``."""
     bits = min(MOST_BITS, max(_PAGE, 1 << (16 * keys.count()).bit_length()))
     place = F.pmod(F.xxhash64(column), F.lit(bits)) + 1
-    pages = keys.groupBy(F.bitmap_bucket_number(place).alias("page")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    bitmap = np.zeros(bits // 8, np.uint8)
-    for row in pages.toLocalIterator():
-        start = (row["page"] - 1) * _PAGE // 8
-        bitmap[start:start + _PAGE // 8] = np.frombuffer(row["bits"], np.uint8)
-    shared = keys.sparkSession.sparkContext.broadcast(bitmap)
-
-    @F.arrow_udf(T.BooleanType())
-    def held(places: pa.Array) -> pa.Array:
-        at = places.to_numpy(zero_copy_only=False)
-        return pa.array(shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1)
-
-    return lambda name: held(F.pmod(F.xxhash64(name), F.lit(bits)))
+    filled = keys.groupBy((F.bitmap_bucket_number(place) - 1).alias("id")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    pages = keys.sparkSession.range(bits // _PAGE).join(filled, "id", "left")
+    bitmap = materialize(pages.agg(F.array_sort(F.collect_list(F.struct("id", "bits"))).alias("pages"))).scalar()
+
+    def held(name: str) -> Column:
+        at = F.pmod(F.xxhash64(name), F.lit(bits))
+        page = F.get(bitmap, F.floor(at / _PAGE).cast("int"))["bits"]
+        byte = F.substring(page, F.floor(at % _PAGE / 8).cast("int") + 1, F.lit(1))
+        return F.coalesce(F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (at % 8).cast("int")) == 1, F.lit(False))
+
+    return held
