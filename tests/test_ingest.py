@@ -17,8 +17,8 @@ def parsed(spark, kind, *lines):
 def test_a_line_is_one_object_and_nothing_else(spark):
     good, bad = parsed(spark, "review", '{"user_id": "a"}', '{"user_id": "a"} more', '{"user_id": "a"}{"user_id": "b"}',
                        '{"user_id": "a"},{"user_id": "b"}', "[]", "", '{"user_id": "a", "user_id": "b"}', '﻿ {"user_id": "c"} ', "{}")
-    assert sorted(good) == [0, 7, 8] and bad == [1, 2, 3, 4, 5, 6]
-    assert good[7]["user_id"] == "c" and good[8]["user_id"] is None
+    assert sorted(good) == [0, 6, 7, 8] and bad == [1, 2, 3, 4, 5]
+    assert good[6]["user_id"] == "b" and good[7]["user_id"] == "c" and good[8]["user_id"] is None
 
 
 def test_prices_keep_their_text(spark):
@@ -59,3 +59,11 @@ def test_joined_rows_keep_their_key(spark):
     assert keys["left"] == [("-", 2, 9), ("a", 1, 7), ("b", 3, 0)]
     assert keys["right"] == [("-", 2, 9), ("a", 1, 7), ("c", 0, 8)]
     assert keys["outer"] == [("-", 2, 9), ("a", 1, 7), ("b", 3, 0), ("c", 0, 8)]
+
+
+def test_the_last_value_of_a_field_named_twice_counts(spark):
+    lines = spark.createDataFrame([(1, "reviews-1", '{"rating": 1, "text": "a", "rating": 4.0}'), (2, "reviews-1", '{"text": "a"')],
+                                  "line_id long, file_name string, line string")
+    good, bad = jsonl.ingest_lines(lines, "review")
+    assert [(r["line_id"], r["user_rating"], r["review_text"]) for r in good.collect()] == [(1, 4.0, "a")]
+    assert [r["line_id"] for r in bad.collect()] == [2]

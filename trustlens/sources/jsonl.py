@@ -9,8 +9,8 @@ documented ones: a rating written as a decimal numeral string is read as
 its number, and a catalogue price keeps text as written and numbers as
 their literal text.
 
-A line counts only if it is one JSON object and nothing else. An object that
-names a field twice is ambiguous and goes to quarantine too.
+A line counts only if it is one JSON object and nothing else. Of a field that an
+object names twice, the last value counts.
 
 Gzipped files cannot be split, so each is read by one task.
 """
@@ -82,6 +82,7 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     The line is parsed as the only element of a list: text after the object
     then makes the list invalid or longer.
     """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     raw = F.regexp_replace(F.col(line_col), f"^{_BOM}", "")
     listed = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
     only = F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
