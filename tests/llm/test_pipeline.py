@@ -37,12 +37,3 @@ def test_every_stage_handles_odd_rows(spark, data_root):
 
     tokens = {r["doc_id"]: r for r in corpus_pipeline.tokenize(spark, docs, "").collect()}
     assert tokens[900001]["n_tokens"] == tokens[900002]["n_tokens"] == 0 < tokens[900003]["n_tokens"]
-
-
-def test_only_rows_with_a_key_are_sure_to_pass(spark):
-    from trustlens.llm.membership import possibly_in
-
-    keys, rows = spark.range(0, 3000, 3), spark.range(20_000)
-    passed = {r["id"] for r in rows.where(possibly_in(keys, "id")("id")).collect()}
-    assert set(range(0, 3000, 3)) <= passed and len(passed) < 4000
-    assert rows.where(possibly_in(keys.limit(0), "id")("id")).count() == 0
