@@ -114,6 +114,21 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix(none, mixing.source_targets(none), mixing.ramp_schedule(mixing.source_targets(none))).count() == 0
 
 
+def test_large_documents_are_spread_over_training(spark):
+    rows = [(i, "a", 3000 if i < 20 else 10) for i in range(9000)] + [(i, "b", 10) for i in range(9000, 12000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    targets = mixing.source_targets(docs)
+    even = targets.selectExpr("source", "explode(array(0.0D, 1.0D)) as at", "1.0D as weight")
+    mixed = mixing.mix(docs, targets, even).collect()
+    placed = sorted((p, r["size"]) for r in mixed if r["source"] == "a" for p in r["positions"])
+    total, before = sum(size for _, size in placed), 0
+    for p, size in placed:
+        assert abs(p - before / total) < 0.05
+        before += size
+    large = [p for p, size in placed if size == 3000]
+    assert min(large) < 0.25 and max(large) > 0.75
+
+
 def test_position_inverts_the_schedule(spark):
     schedule = spark.createDataFrame([("a", 0.0, 0.0), ("a", 0.5, 2.0), ("a", 1.0, 2.0)], "source string, at double, weight double")
     segments = mixing._segments(schedule)

@@ -102,13 +102,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the training mix uses each document, and when first; sorted by that position."""
+    """How often the training mix uses each document and at which positions; sorted by the first."""
     docs = materialize(_table(spark, data_dir, "documents").select(
         "doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size")))
     targets = materialize(mixing.source_targets(docs))
     mixed = mixing.mix(docs, targets, mixing.ramp_schedule(targets))
-    return mixed.select("doc_id", "source", "size", "source_size", "target", "taken",
-                        F.get("positions", F.lit(0)).alias("position")).orderBy(F.col("position").asc_nulls_last(), "doc_id")
+    return mixed.select("doc_id", "source", "size", "source_size", "target", "taken", "positions",
+                        F.array_min("positions").alias("position")).orderBy(F.col("position").asc_nulls_last(), "doc_id")
 
 
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
