@@ -7,7 +7,7 @@ stage's documents. All stages but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trustlens.llm import bpe, langid, mixing, neardup, secrets
@@ -26,15 +26,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """One document of each group of exact and near copies stays.
 
     Rows are told apart by id and text, as an id may stand on several texts; of
-    rows that repeat both, one stays.
+    rows that repeat both, one stays. Repeated rows go before texts are
+    shuffled, and the join with the rows that go keeps that partitioning.
     """
     digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
     rows = docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", digest.alias("digest")))
-    groups = neardup.near_duplicates(rows, id_col="_row").groupBy("_row").agg(F.count("*").alias("n"), F.first("kept").alias("kept"))
-    special = materialize(groups.where("n > 1 or not kept"))
-    single = rows.join(special, "_row", "left_anti")
-    repeated = rows.join(special.where("kept"), "_row", "left_semi").dropDuplicates(["_row"])
-    return single.unionByName(repeated).select(*docs.columns)
+    gone = materialize(neardup.near_duplicates(rows, id_col="_row").where("not kept").select("_row"))
+    first = F.row_number().over(Window.partitionBy("_row").orderBy("doc_id"))
+    return rows.withColumn("_copy", first).where("_copy = 1").join(gone, "_row", "left_anti").select(*docs.columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,10 +42,15 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents to meet each source's target, in training order."""
+    """Repeat or leave out documents to meet each source's target, in training order.
+
+    Positions are planned from sizes alone; texts move once, in the final sort.
+    """
     sized = docs.withColumn("_size", F.size(words(F.col("text"))).cast("long"))
-    targets = materialize(mixing.source_targets(sized, size_col="_size"))
-    mixed = mixing.mix(sized, targets, mixing.ramp_schedule(targets), size_col="_size")
+    sizes = materialize(sized.select("doc_id", "source", "_size"))
+    targets = materialize(mixing.source_targets(sizes, size_col="_size"))
+    plan = mixing.plan_mix(sizes, targets, mixing.ramp_schedule(targets), size_col="_size")
+    mixed = mixing.place(sized, plan, size_col="_size")
     return mixed.withColumn("_position", F.explode("positions")).orderBy("_position", "doc_id").select(*docs.columns)
 
 
