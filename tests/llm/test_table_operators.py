@@ -140,13 +140,24 @@ def test_position_inverts_the_schedule(spark):
 RULES = [urls.UrlRule("allow", "com"), urls.UrlRule("block", "example.com", "/en/"), urls.UrlRule("allow", "www.example.com", "/en/")]
 
 
+def test_registered_domains(spark):
+    # Made-up addresses.
+    want = {"a.example.com.mx": ("example.com.mx", "com.mx"), "shop.example.com:8080": ("example.com", "com"), "10.0.0.1:80": ("10.0.0.1", "10.0.0.1"),
+            "x.y.example.co.uk.": ("example.co.uk", "co.uk"), "me@a.b.test": ("b.test", "test"), "a.b.page.test": ("b.page.test", "page.test"), "": ("", ""), "com": ("com", "com")}
+    hosts = spark.createDataFrame([(h,) for h in want], "host string")
+    more = ("page.test",)
+    got = hosts.select("host", urls.registered_domain(F.col("host"), more).alias("domain"), urls.suffix(F.col("host"), more).alias("suffix"))
+    assert {r["host"]: (r["domain"], r["suffix"]) for r in got.collect()} == want
+
+
 def test_url_rules_and_reputation(spark):
     # Made-up addresses; bad.test has only bad pages among its labelled ones.
     pages = [(1, "http://WWW.Example.com/en/1?q"), (2, "https://m.example.com/en/2"), (3, "http://example.com/de/"), (4, "http://x.com"),
              (5, "http://bad.test/a"), (6, "http://good.test/a"), (7, None), (8, "no address"), (9, "http://notexample.com/en/"),
              (9, "http://notexample.com/en/")]
     outcomes = [("bad.test", False)] * 200 + [("good.test", True)] * 200 + [("fine.test", True)] * 100 + [("good.test", None)]
-    frame = spark.createDataFrame(pages, "page_id long, url string").withColumn("path", F.lit(1))
+    frame = spark.createDataFrame(pages, "page_id long, url string").withColumns(
+        {name: F.lit(1) for name in ("path", "by_host", "found", "page", "upper")})
     labels = spark.createDataFrame(outcomes, "host string, good boolean")
     rows = urls.judge_urls(frame, labels, RULES).collect()
     got = {r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in rows}

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from trustlens.session import materialize
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Suffixes of more than one label under which domains are registered.
-LONG_SUFFIXES = ("ac.uk", "co.jp", "co.kr", "co.nz", "co.uk", "com.au", "com.br", "com.cn", "gov.uk", "org.uk")
+#: Labels under which countries register domains, as in co.uk, com.mx or go.jp.
+COUNTRY_GROUPS = ("ac", "co", "com", "edu", "go", "gob", "gouv", "gov", "govt", "gv", "mil", "ne", "net", "nom", "or", "org", "sch")
 #: Candidates for how much groups differ: the correlation of two pages of one group, from 0.001 to 0.5.
 SPREADS = [0.001 * 500 ** (k / 48) for k in range(49)]
 
@@ -40,16 +40,32 @@ def path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
-def suffix(name: Column) -> Column:
-    """The public suffix of a host name: its last label, or a listed longer suffix."""
-    two = F.substring_index(name, ".", -2)
-    return F.when(two.isin(*LONG_SUFFIXES), two).otherwise(F.substring_index(name, ".", -1))
+def _site(name: Column) -> Column:
+    """A host name without user, port and final dot."""
+    return F.regexp_replace(F.regexp_replace(name, r"^.*@", ""), r"\.?(:\d*)?$", "")
 
 
-def registered_domain(name: Column) -> Column:
+def _is_address(site: Column) -> Column:
+    return site.rlike(r"^(\d{1,3}(\.\d{1,3}){3}|\[.*\])$")
+
+
+def suffix(name: Column, more: tuple[str, ...] = ()) -> Column:
+    """The public suffix of a host name; an IP address is its own.
+
+    It is the last label, or the last two where a country groups its domains
+    (``COUNTRY_GROUPS`` under a two-letter label) or ``more`` lists them.
+    """
+    site = _site(name)
+    two = F.substring_index(site, ".", -2)
+    long = two.rlike(rf"^({'|'.join(COUNTRY_GROUPS)})\.[a-z]{{2}}$") | two.isin(*more)
+    return F.when(_is_address(site), site).when(long, two).otherwise(F.substring_index(site, ".", -1))
+
+
+def registered_domain(name: Column, more: tuple[str, ...] = ()) -> Column:
     """The suffix and one more label."""
-    long = F.substring_index(name, ".", -2).isin(*LONG_SUFFIXES)
-    return F.when(long, F.substring_index(name, ".", -3)).otherwise(F.substring_index(name, ".", -2))
+    site, end = _site(name), suffix(name, more)
+    longer = F.when(F.contains(end, F.lit(".")), F.substring_index(site, ".", -3)).otherwise(F.substring_index(site, ".", -2))
+    return F.when(_is_address(site), site).otherwise(longer)
 
 
 def matching_rule(name: Column, at: Column, rules: list[UrlRule]) -> Column:
@@ -77,7 +93,7 @@ def _prior_weight(groups: DataFrame) -> float:
     return 1 / min(zip(costs, SPREADS))[1] - 1
 
 
-def host_reputation(outcomes: DataFrame, hosts: DataFrame) -> DataFrame:
+def host_reputation(outcomes: DataFrame, hosts: DataFrame, more_suffixes: tuple[str, ...] = ()) -> DataFrame:
     """Posterior of every host in ``hosts(host)``: ``share``, ``lower`` and ``upper`` of good pages.
 
     ``outcomes(host, good)`` has one row per labelled page; a null ``good``
@@ -87,7 +103,7 @@ def host_reputation(outcomes: DataFrame, hosts: DataFrame) -> DataFrame:
     counted = outcomes.where(F.col("good").isNotNull()).groupBy("host").agg(
         F.count("*").alias("n"), F.sum(F.col("good").cast("double")).alias("good"))
     level = materialize(hosts.select("host").distinct().join(counted, "host", "left").na.fill(0, ["n", "good"]).select(
-        "host", registered_domain(F.col("host")).alias("domain"), suffix(F.col("host")).alias("suffix"), "n", "good"))
+        "host", registered_domain(F.col("host"), more_suffixes).alias("domain"), suffix(F.col("host"), more_suffixes).alias("suffix"), "n", "good"))
     totals = level.agg(F.sum("good").alias("good"), F.sum("n").alias("n")).first()
     overall = ((totals["good"] or 0) + 1) / ((totals["n"] or 0) + 2)
     above = None
@@ -105,18 +121,19 @@ def host_reputation(outcomes: DataFrame, hosts: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[UrlRule], url_col: str = "url",
-               least_good: float = 0.5) -> DataFrame:
+               least_good: float = 0.5, more_suffixes: tuple[str, ...] = ()) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``verdict`` and ``share``; columns so named are replaced.
 
     The longest fitting rule decides. Otherwise a host is blocked if the upper
     bound of its share of good pages is below ``least_good``. A url that is
     null or has no ``://`` has an empty host and path, and is judged as the host ''.
+    ``more_suffixes`` lists two-label suffixes beside the usual country ones.
     """
     names = ["host", "path", "rule", "verdict", "share"]
-    rows = pages.drop(*names).withColumns({"host": host(F.col(url_col)), "path": path(F.col(url_col))})
-    judged = host_reputation(outcomes, rows).select(
+    page = F.struct(F.lit(0).alias("_"), *[c for c in pages.columns if c not in names])
+    rows = pages.select(page.alias("page"), host(F.col(url_col)).alias("host"), path(F.col(url_col)).alias("path"))
+    judged = host_reputation(outcomes, rows, more_suffixes).select(
         "host", "share", F.when(F.col("upper") < least_good, "block").otherwise("allow").alias("by_host"))
-    ruled = rows.withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules))
-    return ruled.join(judged, "host").select(
-        *[c for c in rows.columns if c not in names], "host", "path", F.col("_rule.rule").alias("rule"),
-        F.coalesce("_rule.verdict", "by_host").alias("verdict"), "share")
+    ruled = rows.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
+    return ruled.join(judged, "host").select("page.*", "host", "path", F.col("found.rule").alias("rule"),
+                                             F.coalesce("found.verdict", "by_host").alias("verdict"), "share").drop("_")
