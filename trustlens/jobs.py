@@ -20,7 +20,7 @@ from trustlens.functions.numbers import nan_to_null
 from trustlens.functions.text import clean_text as clean_text_col
 from trustlens.functions.text import remove_special_chars as remove_special_chars_col
 from trustlens.operators import approx, bundles, cleaning, consensus, graph, quality, refinement, reports, similarity
-from trustlens.operators import signals, validation
+from trustlens.operators import reviewers, signals, validation
 from trustlens.operators import joins
 from trustlens.operators.features import review_features
 from trustlens.operators.outliers import cap_at_quantile
@@ -684,3 +684,17 @@ def credible_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Star ratings without doubtful reviews, beside the listed ones (written)."""
     records = cleaning.dedup_meta(_meta(spark, data_dir).where("parent_asin is not null"))
     return _written(spark, reports.credible_ratings(review_drilldown(spark, data_dir), records), "credible_ratings")
+
+
+def reviewer_trust(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """How far every reviewer can be trusted, by agreement with other trusted ones; products' weighted ratings are written."""
+    found, rated = reviewers.reviewer_trust(clean_plan.clean_review_rows(_reviews(spark, data_dir), settings))
+    write_table(rated, new_output_dir(spark, "trusted_ratings"))
+    return found
+
+
+def reviewer_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of reviewers who rate the same products alike within a day; the linked pairs are written."""
+    columns = ["user_id", "parent_asin", "rating", "timestamp"]
+    rows = _reviews(spark, data_dir).select(columns).union(load_table(spark, data_dir, "new_reviews").select(columns))
+    return reviewers.reviewer_rings(_written(spark, reviewers.agreeing_reviewers(rows), "reviewer_links"))
