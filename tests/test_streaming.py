@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import ms
@@ -33,10 +34,14 @@ def test_ingest_keeps_the_first_of_each_text(spark, tmp_path):
     assert sorted(r.review_seq for r in rows) == [1, 2, 3, 4, 5, 6, 8, 9, 10, 11, 12, 13]
 
 
-def test_totals_are_one_current_table(spark, tmp_path):
-    out = _run(spark, tmp_path, lambda s, *to: rs.start_totals(rs.product_totals(s), *to))
+@pytest.mark.parametrize("merge_every", [1, 2, 100])
+def test_totals_are_one_current_table(spark, tmp_path, merge_every):
+    out = _run(spark, tmp_path, lambda s, *to: rs.start_totals(rs.product_totals(s), *to, merge_every=merge_every))
     got = {r.parent_asin: tuple(r)[1:] for r in rs.current_totals(spark, out).collect()}
     assert got == {"P": (12, 12, 54.0, 8, 7, 13), "Q": (2, 1, 1.0, 1, 0, 14)}
+    changes = committed(spark, f"{out}/changes")
+    assert [spark.read.parquet(changes[k]).count() for k in sorted(changes)] == [1, 2, 2]
+    assert len(committed(spark, f"{out}/merged")) == 3 // merge_every
 
 
 def test_one_alert_per_product_day(spark, tmp_path):
@@ -47,6 +52,9 @@ def test_one_alert_per_product_day(spark, tmp_path):
 def test_a_repeated_batch_changes_nothing(spark, tmp_path):
     out = _run(spark, tmp_path, rs.start_review_ingest)
     before = rs.ingested_reviews(spark, out).count()
-    # A piece that was cut short has no marker and does not count.
-    os.makedirs(os.path.join(out, "attempt=000000000001-unfinished"))
-    assert len(committed(spark, out)) == 3 and rs.ingested_reviews(spark, out).count() == before
+    # A version that was cut short has no marker and does not count.
+    os.makedirs(os.path.join(out, "versions", "attempt=000000000004-unfinished"))
+    assert len(committed(spark, f"{out}/versions")) == 3 and rs.ingested_reviews(spark, out).count() == before
+    # All lines come once more, as after a stop between publishing and the checkpoint.
+    rs.start_review_ingest(rs.review_stream(spark, str(tmp_path / "in")), out, str(tmp_path / "lost")).awaitTermination()
+    assert rs.ingested_reviews(spark, out).count() == before

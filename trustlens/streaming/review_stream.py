@@ -6,9 +6,10 @@ reviewer with a large share of it is pre-aggregated like in any other job.
 Results are committed once per batch: a query that stops or loses executors
 resumes from its checkpoint and never counts or emits a row twice.
 
-Totals are kept by Spark's own streaming aggregation and replace the current
-table with every batch. Ingest and alerts keep what they must remember in the
-table that they write.
+Totals are kept by Spark's own streaming aggregation; each batch writes those that
+it changed, and now and then all of them. Ingest takes every batch as a delivery
+into the published review table, so a batch costs what it holds, however much came
+before. Alerts keep what they must remember in the table that they write.
 """
 
 from __future__ import annotations
@@ -20,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trustlens.functions.numbers import nan_to_null
-from trustlens.functions.text import strip_whitespace, to_text
-from trustlens.operators.cleaning import keep_first
+from trustlens.plans.intake import take_delivery
 from trustlens.sources.commits import committed, write_once
+from trustlens.sources.versions import read_published
 
 # Raw review line schema, as delivered.
 REVIEW_SCHEMA = (
@@ -60,29 +61,17 @@ def _before(spark: SparkSession, folder: str, key: str) -> DataFrame | None:
 def start_review_ingest(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Clean arriving lines and keep the first per reviewer and exact text, across all batches.
 
-    A batch is deduplicated in itself, then against the text digests already in ``out``.
+    Lines that repeat one of an earlier batch are found by the stored keys in
+    ``out``; a batch that is taken again finds all of its own there.
     """
-    def ingest(batch: DataFrame, key: str) -> DataFrame:
-        spark = batch.sparkSession
-        text = F.coalesce(F.col("text"), F.lit(""))
-        first = keep_first(batch.withColumn("text_key", F.unhex(F.sha2(text, 256))), ["user_id", "text_key"], "review_seq")
-        seen = _before(spark, out, key)
-        if seen is not None:
-            seen = seen.select(F.col("user_id").alias("_user"), F.col("text_key").alias("_key"))
-            first = first.join(seen, first["user_id"].eqNullSafe(seen["_user"]) & (first["text_key"] == seen["_key"]), "left_anti")
-        return write_once(spark, lambda: first.select(
-            "review_seq", "parent_asin", "user_id", F.col("rating").alias("user_rating"),
-            strip_whitespace(to_text(text)).alias("review_text"),
-            F.coalesce(F.col("images"), F.array().cast("array<string>")).alias("images_link"),
-            F.timestamp_millis("timestamp").alias("date_reviewed"), F.col("verified_purchase").alias("verified_purchases"),
-            F.col("helpful_vote").alias("helpful_votes"), "text_key"), out, key)
-
-    return _start(stream, ingest, checkpoint, available_now)
+    return _start(stream, lambda batch, key: take_delivery(batch.sparkSession, batch, out), checkpoint, available_now)
 
 
 def ingested_reviews(spark: SparkSession, out: str) -> DataFrame:
-    """The cleaned reviews that the ingest has committed."""
-    return spark.read.parquet(*committed(spark, out).values()).drop("text_key")
+    """The cleaned reviews that the ingest has published."""
+    return read_published(spark, out, "reviews").select(
+        "review_seq", "parent_asin", "user_id", "user_rating", "review_text", "images_link", "date_reviewed", "verified_purchases",
+        "helpful_votes")
 
 
 # ---------------------------------------------------------------- running totals
@@ -108,15 +97,33 @@ def daily_volume(rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("reviews"), F.count_if(F.coalesce(F.col("rating") == 5, F.lit(False))).alias("five_star"))
 
 
-def start_totals(totals: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the aggregation ``totals`` of a stream as a table that every batch replaces."""
-    return _start(totals, lambda batch, key: write_once(batch.sparkSession, lambda: batch, out, key),
-                  checkpoint, available_now, mode="complete")
+def start_totals(totals: DataFrame, out: str, checkpoint: str, available_now: bool = True, merge_every: int = 100) -> StreamingQuery:
+    """Keep the aggregation ``totals`` of a stream as a table of changes.
+
+    A batch writes only the totals that it changed; after every ``merge_every``
+    batches all current totals are written, and readers start from there.
+    """
+    def keep(batch: DataFrame, key: str) -> None:
+        spark = batch.sparkSession
+        write_once(spark, lambda: batch.withColumn("batch", F.lit(key)), f"{out}/changes", key)
+        if (int(key) + 1) % merge_every == 0:
+            write_once(spark, lambda: _newest(spark, out), f"{out}/merged", key)
+
+    return _start(totals, keep, checkpoint, available_now, mode="update")
+
+
+def _newest(spark: SparkSession, out: str) -> DataFrame:
+    merged, changes = committed(spark, f"{out}/merged"), committed(spark, f"{out}/changes")
+    last = max(merged, default="")
+    rows = spark.read.parquet(*[path for k, path in changes.items() if k > last], *([merged[last]] if last else []))
+    keys = [c for c in ("parent_asin", "day") if c in rows.columns]
+    values = F.struct(*[c for c in rows.columns if c not in keys])
+    return rows.groupBy(*keys).agg(F.max_by(values, "batch").alias("v")).select(*keys, "v.*")
 
 
 def current_totals(spark: SparkSession, out: str) -> DataFrame:
     """The totals after the last committed batch."""
-    return spark.read.parquet(max(committed(spark, out).items())[1])
+    return _newest(spark, out).drop("batch")
 
 
 # ---------------------------------------------------------------- burst alerts
