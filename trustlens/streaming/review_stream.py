@@ -58,13 +58,15 @@ def _before(spark: SparkSession, folder: str, key: str) -> DataFrame | None:
 
 # ---------------------------------------------------------------- keep-first ingest
 
-def start_review_ingest(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_review_ingest(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True, buckets: int = 16) -> StreamingQuery:
     """Clean arriving lines and keep the first per reviewer and exact text, across all batches.
 
     Lines that repeat one of an earlier batch are found by the stored keys in
-    ``out``; a batch that is taken again finds all of its own there.
+    ``out``; a batch that is taken again finds all of its own there. Keys are dealt
+    into ``buckets``: more suit larger tables, but cost every batch more files.
+    The number must stay the same for one ``out``.
     """
-    return _start(stream, lambda batch, key: take_delivery(batch.sparkSession, batch, out), checkpoint, available_now)
+    return _start(stream, lambda batch, key: take_delivery(batch.sparkSession, batch, out, buckets=buckets), checkpoint, available_now)
 
 
 def ingested_reviews(spark: SparkSession, out: str) -> DataFrame:
