@@ -57,6 +57,16 @@ def test_near_duplicates_made_up_pairs(spark):
     assert got == [(1, 2), (2, 3)]
 
 
+def test_only_pairs_that_may_be_near_become_candidates(spark):
+    # Made-up shingle sets of 25 with 18 in common (similarity 0.56), and the first of them again with two changed (0.85).
+    common = [f"c{k}" for k in range(18)]
+    sets = [common + [f"t{i} {k}" for k in range(7)] for i in range(120)]
+    sets.append(sets[0][:-2] + ["x", "y"])
+    texts = spark.createDataFrame(list(enumerate(sets)), "id long, shingles array<string>")
+    found = {tuple(r) for r in similarity.candidate_pairs(texts, 0.8, 30, 8).collect()}
+    assert (0, 120) in found and len(found) < 0.02 * len(sets) ** 2 / 2
+
+
 def test_components_against_union_find(spark, data_root):
     d = _dir(data_root, "sf0.01")
     got = {r.parent_asin: (r.component, r.component_products)
