@@ -48,3 +48,12 @@ def test_changed_quantiles_equal_those_of_the_changed_values(spark):
             end = row[name]
             assert end["low"] * (1 - end["weight"]) + end["high"] * end["weight"] == pytest.approx(np.quantile(mine, q))
     assert found.count() == 25
+
+
+def test_places_of_changed_quantiles_are_not_broadcast(spark, capsys):
+    values = spark.range(500).select(F.col("id").cast("double").alias("value"))
+    changes = values.select(F.lit("u").alias("user_id"), F.col("value").alias("old"), F.lit(None).cast("double").alias("new")).where("value < 200")
+    found = influence.changed_quantiles(values, changes, {"mid": 0.5})
+    assert found.first()["mid"]["low"] == 349
+    found.explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
