@@ -46,3 +46,16 @@ def test_feature_aggregation_is_partial(spark, data_root):
     plan = _formatted(review_features(rows))
     assert plan.count("HashAggregate") >= 4 or "ObjectHashAggregate" in plan
     assert "partial_" in plan
+
+
+def test_drilldown_moves_no_cleaned_text(spark):
+    from trustlens.operators.signals import review_drilldown
+
+    reviews = spark.createDataFrame([("a",)], "text string")
+    population = spark.createDataFrame([(1, "p", "u", 5.0, None, "a", True)], "review_seq long, parent_asin string, user_id string, user_rating double, "
+                                           "date_reviewed timestamp, review_text string, verified_purchases boolean")
+    scored = spark.createDataFrame([("p", 1.0, 1, 1.0)], "parent_asin string, confidence_score double, review_count long, reliability_score double")
+    bursts = spark.createDataFrame([("p", None)], "parent_asin string, day date")
+    parts = _formatted(review_drilldown(population, reviews, scored, bursts)).split("\n\n")
+    moved = [part for part in parts if ") Exchange" in part and "Input" in part]
+    assert any("review_text#" in part for part in moved) and not any(" _text#" in part or "[_text#" in part for part in moved)

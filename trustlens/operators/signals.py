@@ -83,8 +83,9 @@ def review_drilldown(population: DataFrame, reviews: DataFrame, scored: DataFram
         F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("parent_asin", "user_id", F.lit(True).alias("_repeat"))
     days = bursts.select("parent_asin", F.col("day").alias("_day"), F.lit(True).alias("_burst"))
     badges = scored.select("parent_asin", confidence_badge().alias("badge"))
-    rows = population.withColumn("_text", clean_text("review_text")).withColumn("_copy", key).withColumn(
-        "_day", utc_day("date_reviewed"))
+    # The cleaned text ends here: the joins move only its digest and length flag.
+    rows = population.withColumn("_text", clean_text("review_text")).withColumns({
+        "_copy": key, "short_text": F.size(words("_text")) < min_words, "_day": utc_day("date_reviewed")}).drop("_text")
     rows = rows.join(copies.withColumn("_copied", F.lit(True)), "_copy", "left").join(
         repeaters, ["parent_asin", "user_id"], "left").join(days, ["parent_asin", "_day"], "left").join(badges, "parent_asin")
 
@@ -93,7 +94,7 @@ def review_drilldown(population: DataFrame, reviews: DataFrame, scored: DataFram
 
     return rows.select(
         "review_seq", "parent_asin", "user_id", nan_to_null("user_rating").alias("user_rating"), "date_reviewed", "review_text",
-        known("verified_purchases").alias("verified"), (F.size(words("_text")) < min_words).alias("short_text"),
+        known("verified_purchases").alias("verified"), "short_text",
         known("_copied").alias("duplicate_text"), known("_repeat").alias("repeat_reviewer"), known("_burst").alias("burst_day"), "badge")
 
 
