@@ -47,3 +47,19 @@ def test_refreshes_with_a_later_date_equal_a_full_run(spark, data_root, tmp_path
     want = scored_products(rv, mt, DEFAULT).select(got.columns)
     for a, b in zip(rows(got), rows(want), strict=True):
         assert all(x == y if not isinstance(x, float) else y == pytest.approx(x, abs=1e-9) for x, y in zip(a, b))
+
+
+def test_stored_text_keys_are_bytes_and_older_hex_ones_still_count(spark, tmp_path):
+    old = reviews(spark, WORKED_REVIEWS)
+    again = reviews(spark, [(11, "A", "u2", 4.0, "ok", "2023-12-01", 0, True), (12, "B", "u9", 2.0, "new", "2023-12-01", 0, True)])
+    records = meta(spark, WORKED_META)
+    state = runs.build_feature_state(spark, old, str(tmp_path / "state"))
+    keys = spark.read.parquet(f"{state}/keys")
+    assert keys.schema["text_key"].dataType.typeName() == "binary"
+    hexed = str(tmp_path / "older" / "version=1")
+    for table in ("partials", "recent"):
+        spark.read.parquet(f"{state}/{table}").write.parquet(f"{hexed}/{table}")
+    keys.withColumn("text_key", F.lower(F.hex("text_key"))).write.parquet(f"{hexed}/keys")
+    found = [sorted(tuple(r) for r in runs.incremental_score_refresh(spark, s, again, records)[0].select(
+        "parent_asin", "review_count").collect()) for s in (state, hexed)]
+    assert found[0] == found[1] == [("A", 5), ("B", 2), ("C", 2)]

@@ -92,7 +92,7 @@ def merge_reviewer_partials(partials: DataFrame) -> DataFrame:
 
 
 def _dedup_keys(rows: DataFrame) -> DataFrame:
-    return rows.select("user_id", F.sha2(F.coalesce(F.col("text"), F.lit("")), 256).alias("text_key"),
+    return rows.select("user_id", F.unhex(F.sha2(F.coalesce(F.col("text"), F.lit("")), 256)).alias("text_key"),
                        "review_seq")
 
 
@@ -133,6 +133,8 @@ def incremental_score_refresh(spark: SparkSession, state_version: str, new_revie
     """
     partials = spark.read.parquet(f"{state_version}/partials")
     keys = spark.read.parquet(f"{state_version}/keys")
+    if keys.schema["text_key"].dataType.typeName() == "string":  # states stored with digests as hex text
+        keys = keys.withColumn("text_key", F.unhex("text_key"))
     seen = keys.select(F.col("user_id").alias("_u"), F.col("text_key").alias("_k"))
     cand = _dedup_keys(new_reviews)
     batch = cand.join(seen, cand["user_id"].eqNullSafe(seen["_u"]) & (cand["text_key"] == seen["_k"]),
