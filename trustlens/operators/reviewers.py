@@ -22,6 +22,11 @@ def _trust(votes: DataFrame, rated: DataFrame) -> DataFrame:
     return votes.join(rated, "parent_asin").groupBy("user_id").agg(n.alias("reviews"), (1 - (off + 1) / (n + 2)).alias("trust"))
 
 
+def _numbered(rows: DataFrame, column: str) -> DataFrame:
+    """Each value of ``column`` with a number of its own."""
+    return materialize(rows.select(column).distinct().withColumn(f"{column}_number", F.monotonically_increasing_id()))
+
+
 def reviewer_trust(rows: DataFrame, rounds: int = 20, rounds_per_table: int = 5) -> tuple[DataFrame, DataFrame]:
     """Every reviewer's number of reviews and trust, and every product's rating weighted by trust.
 
@@ -30,7 +35,8 @@ def reviewer_trust(rows: DataFrame, rounds: int = 20, rounds_per_table: int = 5)
     far as these are trusted, and reviewers are trusted as far as they agree with
     those ratings. Reviewers with the same rating for the same single product are
     always trusted alike, so all rounds but the last step treat them as one: a very
-    popular product then brings few rows.
+    popular product then brings few rows. The rounds run on numbers instead of ids,
+    which are shorter to move and faster to sort.
     """
     counted = rows.where(F.col("user_id").isNotNull() & F.col("parent_asin").isNotNull() & F.col("user_rating").between(1, 5))
     lines = materialize(counted.groupBy("user_id", "parent_asin", "user_rating").agg(F.count("*").alias("reviews")))
@@ -38,12 +44,16 @@ def reviewer_trust(rows: DataFrame, rounds: int = 20, rounds_per_table: int = 5)
     alone = F.when(F.col("lines") > 1, F.col("user_id")).alias("own")
     votes = materialize(lines.join(spread, "user_id").groupBy(alone, "parent_asin", "user_rating", "reviews").agg(
         F.min("user_id").alias("user_id"), F.count("*").alias("alike")))
+    people, products = _numbered(votes, "user_id"), _numbered(votes, "parent_asin")
+    votes = materialize(votes.join(people, "user_id").join(products, "parent_asin").select(
+        F.col("user_id_number").alias("user_id"), F.col("parent_asin_number").alias("parent_asin"), "user_rating", "reviews", "alike"))
     trusted = votes.select("user_id").distinct().withColumn("trust", F.lit(1.0))
     for done in range(1, rounds):
         trusted = _trust(votes, _rate(votes, trusted))
         if done % rounds_per_table == 0:
             trusted = materialize(trusted)
-    rated = materialize(_rate(votes, trusted))
+    rated = materialize(_rate(votes, trusted).withColumnRenamed("parent_asin", "parent_asin_number").join(
+        products, "parent_asin_number").select("parent_asin", "rating"))
     return _trust(lines, rated), rated
 
 
