@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trustlens import jobs
+from trustlens.operators import reviewers
 from trustlens.operators.reviewers import agreeing_reviewers, reviewer_rings, reviewer_trust
 
 RATED = "user_id string, parent_asin string, user_rating double"
@@ -63,6 +64,31 @@ def test_links_equal_all_pairs(spark, least):
     assert {(r[0], r[1]): r[2] for r in got} == want and len(got) == len(want) > 0
 
 
+def test_a_crowd_that_meets_on_one_product_forms_no_pairs(spark, monkeypatch):
+    """Made-up reviewers share a day on one product and rate a more popular one on days of their own."""
+    rows = [(f"u{k}", "popular", 5.0, k * 10 * reviewers.DAY_MS) for k in range(150)] + [(f"u{k}", "lesser", 5.0, k) for k in range(120)]
+    rows += [("u1", "third", 4.0, 0), ("u2", "third", 4.0, 5)]
+    written, write = [], reviewers.materialize
+
+    def counted(df):
+        out = write(df)
+        written.append(out.count())
+        return out
+
+    monkeypatch.setattr(reviewers, "materialize", counted)
+    assert [tuple(r) for r in agreeing_reviewers(spark.createDataFrame(rows, TIMED)).collect()] == [("u1", "u2", 2)]
+    assert max(written) <= 2 * len(rows)
+
+
+@pytest.mark.parametrize("listed", [0, 6])
+def test_reviewers_with_many_ratings_are_compared_alike(spark, listed):
+    rng = random.Random(listed)
+    rows = [(f"u{min(rng.randrange(30), rng.randrange(30))}", f"p{rng.randrange(15)}", float(rng.choice([1, 5])), rng.randrange(-90, 90))
+            for _ in range(300)]
+    got = agreeing_reviewers(spark.createDataFrame(rows, TIMED), within_ms=10, listed=listed).collect()
+    assert {(r[0], r[1]): r[2] for r in got} == plain_links(rows, 10, 2)
+
+
 def test_rings_follow_chains_of_links(spark):
     links = spark.createDataFrame([("b", "c", 2), ("c", "d", 3), ("a", "d", 2), ("x", "y", 2)], "user_a string, user_b string, products long")
     assert {tuple(r) for r in reviewer_rings(links).collect()} == {

@@ -61,44 +61,61 @@ def _near(a: str, b: str, within_ms: int) -> Column:
     return F.greatest(F.col(f"{a}.first") - F.col(f"{b}.last"), F.col(f"{b}.first") - F.col(f"{a}.last")) <= within_ms
 
 
-def agreeing_reviewers(reviews: DataFrame, within_ms: int = DAY_MS, min_products: int = 2) -> DataFrame:
+def _met(a: DataFrame, b: DataFrame, on: list[str], within_ms: int) -> DataFrame:
+    """``user_a < user_b`` and the products that both rated alike, for the rows of ``a`` and ``b`` that are equal in ``on``."""
+    ends = F.col("a.user_id"), F.col("b.user_id")
+    both = a.alias("a").join(b.alias("b"), on).where((ends[0] != ends[1]) & _near("a", "b", within_ms))
+    return both.select(F.least(*ends).alias("user_a"), F.greatest(*ends).alias("user_b"), "parent_asin").distinct()
+
+
+def _sharing_two(shared: DataFrame) -> DataFrame:
+    """Pairs ``user_a < user_b`` with ratings of two products in the same spans."""
+    rating = F.struct(F.xxhash64("parent_asin", "rating", "span").alias("key"), "parent_asin")
+    lists = shared.groupBy("user_id").agg(F.sort_array(F.collect_set(rating)).alias("own")).where("size(own) > 1")
+    each = lists.select("user_id", "own", F.posexplode("own").alias("place", "one"))
+    later = F.filter(F.slice("own", F.col("place") + 2, F.size("own")), lambda o: o["parent_asin"] != F.col("one.parent_asin"))
+    twos = each.select("user_id", F.explode(F.transform(later, lambda o: F.xxhash64("one.key", o["key"]))).alias("two"))
+    same = Window.partitionBy("two")
+    busy = materialize(twos.where("two is not null").withColumn("least", F.min("user_id").over(same)).withColumn(
+        "most", F.max("user_id").over(same)).where("least != most").select("two", "user_id"))
+    return busy.alias("a").join(busy.alias("b"), "two").where("a.user_id < b.user_id").select(
+        F.col("a.user_id").alias("user_a"), F.col("b.user_id").alias("user_b")).distinct()
+
+
+def agreeing_reviewers(reviews: DataFrame, within_ms: int = DAY_MS, min_products: int = 2, listed: int = 40) -> DataFrame:
     """Pairs ``user_a < user_b`` who agree on ``min_products`` or more, with the number of products.
 
     Two reviewers agree on a product if both gave it the same rating at most
     ``within_ms`` apart. Rows without reviewer, product, time or rating don't count.
 
     Times fall into slots just longer than ``within_ms``; of a reviewer's equal
-    ratings in one slot only the first and last time matter. Products are ordered
-    by their reviewers. Two who agree on ``min_products`` agree on one outside
-    each other's ``min_products - 1`` most popular, so only the rest forms pairs
-    and the most popular product none. The others are then looked up per pair.
+    ratings in one slot only the first and last time matter. Four slots make a
+    span, and the first slot of each belongs to the span before as well. Ratings
+    that nobody shares in their span go first. Most reviewers who meet on a popular
+    product meet nowhere else, so they form no pairs there: each reviewer lists
+    every two of their ratings, and only those with two in common are compared.
+    Reviewers with more than ``listed`` ratings, whose lists would grow with the
+    square of that number, are compared with everybody they meet.
     """
     known = reviews.where(F.col("user_id").isNotNull() & F.col("parent_asin").isNotNull() & F.col("timestamp").isNotNull()
                           & F.col("rating").isNotNull() & ~F.isnan("rating"))
     slot = F.floor(F.col("timestamp") / (within_ms + 1)).alias("slot")
-    given = materialize(known.groupBy("user_id", "parent_asin", "rating", slot).agg(
-        F.min("timestamp").alias("first"), F.max("timestamp").alias("last")))
-    edges = given.select("user_id", "parent_asin").distinct()
-    spread = edges.groupBy("user_id").agg(F.count("*").alias("n")).where(F.col("n") >= min_products).select("user_id")
-    edges = materialize(edges.join(spread, "user_id"))
-    crowds = edges.groupBy("parent_asin").agg(F.count("*").alias("crowd"))
-    place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("crowd"), F.desc("parent_asin")))
-    top = materialize(edges.join(crowds, "parent_asin").withColumn("place", place).where(F.col("place") < min_products).select(
-        "user_id", "parent_asin"))
-    given = given.join(spread, "user_id")
-    rest = materialize(given.join(top, ["user_id", "parent_asin"], "left_anti"))
-    a, b = F.col("a.user_id"), F.col("b.user_id")
-    ends = [F.least(a, b).alias("user_a"), F.greatest(a, b).alias("user_b")]
-    reach = rest.withColumn("slot", F.explode(F.array(F.col("slot"), F.col("slot") + 1)))
-    met = reach.alias("a").join(rest.alias("b"), ["parent_asin", "rating", "slot"]).where((a != b) & _near("a", "b", within_ms))
-    met = materialize(met.select(*ends, "parent_asin").distinct())
-    pairs = met.select("user_a", "user_b").distinct()
-    both = pairs.union(pairs.select("user_b", "user_a")).toDF("user_id", "other")
-    popular = given.join(top, ["user_id", "parent_asin"]).join(both, "user_id")
-    again = popular.alias("a").join(given.alias("b"), (F.col("a.other") == b) & (F.col("a.parent_asin") == F.col("b.parent_asin"))
-                                    & (F.col("a.rating") == F.col("b.rating")) & _near("a", "b", within_ms))
-    return met.union(again.select(*ends, "a.parent_asin")).distinct().groupBy("user_a", "user_b").agg(
-        F.count("*").alias("products")).where(F.col("products") >= min_products)
+    given = known.groupBy("user_id", "parent_asin", "rating", slot).agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    span = F.floor(F.col("slot") / 4)
+    spans = F.when(F.pmod("slot", F.lit(4)) == 0, F.array(span, span - 1)).otherwise(F.array(span))
+    crowd = Window.partitionBy("parent_asin", "rating", "span")
+    shared = given.withColumn("span", F.explode(spans)).drop("slot").withColumn("least", F.min("user_id").over(crowd)).withColumn(
+        "most", F.max("user_id").over(crowd)).where("least != most").drop("least", "most")
+    shared = materialize(shared)
+    many = materialize(shared.groupBy("user_id").agg(F.count("*").alias("n")).where(F.col("n") > (listed if min_products > 1 else 0)).select("user_id"))
+    met = _met(shared.join(many, "user_id"), shared, ["parent_asin", "rating", "span"], within_ms)
+    if min_products > 1:
+        few = materialize(shared.join(many, "user_id", "left_anti"))
+        pairs = materialize(_sharing_two(few))
+        one = few.join(pairs.withColumnRenamed("user_a", "user_id"), "user_id").withColumnRenamed("user_b", "other")
+        two = few.withColumn("other", F.col("user_id"))
+        met = met.union(_met(one, two, ["other", "parent_asin", "rating", "span"], within_ms))
+    return met.groupBy("user_a", "user_b").agg(F.count("*").alias("products")).where(F.col("products") >= min_products)
 
 
 def reviewer_rings(links: DataFrame) -> DataFrame:
