@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trustlens.llm import bpe, langid, mixing, neardup, secrets
 from trustlens.llm.jobs import default_rank_file
+from trustlens.llm.membership import maybe_listed
 from trustlens.llm.words import words
 from trustlens.session import materialize
 
@@ -26,14 +27,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """One document of each group of exact and near copies stays.
 
     Rows are told apart by id and text, as an id may stand on several texts; of
-    rows that repeat both, one stays. Repeated rows go before texts are
-    shuffled, and the join with the rows that go keeps that partitioning.
+    rows that repeat both, one stays. Only rows that repeat or may go are
+    shuffled, once; all others stay where they are.
     """
     digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
-    rows = docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", digest.alias("digest")))
-    gone = materialize(neardup.near_duplicates(rows, id_col="_row").where("not kept").select("_row"))
+    # All fields may be null, as in a table that was written: joins then need no cast, which would shuffle again.
+    rows = docs.withColumn("_row", F.struct(F.when(F.col("doc_id").isNull(), True).alias("unnamed"), "doc_id", digest.alias("digest")))
+    found = neardup.near_duplicates(rows, id_col="_row").groupBy("_row").agg(F.count("*").alias("n"), F.bool_and("kept").alias("kept"))
+    listed = materialize(found.where("n > 1 or not kept"))
+    rows = maybe_listed(rows, listed, "_row", "_listed")
     first = F.row_number().over(Window.partitionBy("_row").orderBy("doc_id"))
-    return rows.withColumn("_copy", first).where("_copy = 1").join(gone, "_row", "left_anti").select(*docs.columns)
+    once = rows.where("_listed").withColumn("_copy", first).where("_copy = 1")
+    left = once.join(listed.where("not kept"), "_row", "left_anti")
+    return rows.where("not _listed").select(*docs.columns).union(left.select(*docs.columns))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Stages of the corpus pipeline on small made-up rows."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -13,6 +15,14 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     assert len([i for i, _ in kept if i == 3]) == 1
 
 
+def test_documents_without_copies_stay_in_place(spark):
+    """Made-up texts in descending order of their ids; two of them are copies."""
+    rows = [(k, " ".join(f"w{k * 31 + i}" for i in range(12))) for k in range(60, 0, -1)]
+    docs = spark.createDataFrame([*rows, (0, rows[0][1])], "doc_id long, text string").repartitionByRange(5, F.desc("doc_id"))
+    kept = [r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept) == list(range(60)) and [k for k in kept if k] == list(range(59, 0, -1))
+
+
 def test_every_stage_handles_odd_rows(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
     text = docs.where("lang = 'en' and length(text) > 300").select("text").first()[0]

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trustlens.llm.components import components
+from trustlens.llm.membership import maybe_listed
 from trustlens.llm.shingles import mix, shingle_set
 from trustlens.session import materialize
 
@@ -196,10 +197,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nodes = materialize(profiles.where("n_shingles > 0 and id is not null").groupBy("content").agg(
         F.min("id").alias("first_id"), F.first("bands").alias("bands")).withColumn("node", F.monotonically_increasing_id()))
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
-    crowded = banded.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("lead")).where("n > 1")
-    shared = materialize(banded.join(crowded.drop("n"), "bucket"))
+    crowded = materialize(banded.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("lead")).where("n > 1").drop("n"))
+    shared = materialize(maybe_listed(banded, crowded, "bucket").where("maybe").drop("maybe").join(crowded, "bucket"))
     wanted = materialize(shared.select("node").distinct().join(nodes.drop("bands"), "node"))
-    texts = docs.join(wanted.select(F.col("first_id").alias("id")).distinct(), "id", "left_semi")
+    ids = wanted.select(F.col("first_id").alias("id"))
+    texts = maybe_listed(docs, ids, "id").where("maybe").join(ids, "id", "left_semi")
     sets = materialize(texts.select(_contents.asNondeterministic()("text").alias("c")).select("c.*")
                        .join(wanted.select("node", "content"), "content").dropDuplicates(["content"]).drop("content"))
 
