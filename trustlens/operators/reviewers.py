@@ -65,7 +65,7 @@ def _met(a: DataFrame, b: DataFrame, on: list[str], within_ms: int) -> DataFrame
     """``user_a < user_b`` and the products that both rated alike, for the rows of ``a`` and ``b`` that are equal in ``on``."""
     ends = F.col("a.user_id"), F.col("b.user_id")
     both = a.alias("a").join(b.alias("b"), on).where((ends[0] != ends[1]) & _near("a", "b", within_ms))
-    return both.select(F.least(*ends).alias("user_a"), F.greatest(*ends).alias("user_b"), "parent_asin").distinct()
+    return both.select(F.least(*ends).alias("user_a"), F.greatest(*ends).alias("user_b"), "parent_asin")
 
 
 def _sharing_two(shared: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def _sharing_two(shared: DataFrame) -> DataFrame:
         F.col("a.user_id").alias("user_a"), F.col("b.user_id").alias("user_b")).distinct()
 
 
-def agreeing_reviewers(reviews: DataFrame, within_ms: int = DAY_MS, min_products: int = 2, listed: int = 40) -> DataFrame:
+def agreeing_reviewers(reviews: DataFrame, within_ms: int = DAY_MS, min_products: int = 2, listed: int = 1000) -> DataFrame:
     """Pairs ``user_a < user_b`` who agree on ``min_products`` or more, with the number of products.
 
     Two reviewers agree on a product if both gave it the same rating at most
@@ -94,8 +94,9 @@ def agreeing_reviewers(reviews: DataFrame, within_ms: int = DAY_MS, min_products
     that nobody shares in their span go first. Most reviewers who meet on a popular
     product meet nowhere else, so they form no pairs there: each reviewer lists
     every two of their ratings, and only those with two in common are compared.
-    Reviewers with more than ``listed`` ratings, whose lists would grow with the
-    square of that number, are compared with everybody they meet.
+    Lists grow with the square of a reviewer's ratings: those who would list more
+    than they meet others, or have over ``listed`` ratings, are compared with
+    everybody they meet.
     """
     known = reviews.where(F.col("user_id").isNotNull() & F.col("parent_asin").isNotNull() & F.col("timestamp").isNotNull()
                           & F.col("rating").isNotNull() & ~F.isnan("rating"))
@@ -105,9 +106,10 @@ def agreeing_reviewers(reviews: DataFrame, within_ms: int = DAY_MS, min_products
     spans = F.when(F.pmod("slot", F.lit(4)) == 0, F.array(span, span - 1)).otherwise(F.array(span))
     crowd = Window.partitionBy("parent_asin", "rating", "span")
     shared = given.withColumn("span", F.explode(spans)).drop("slot").withColumn("least", F.min("user_id").over(crowd)).withColumn(
-        "most", F.max("user_id").over(crowd)).where("least != most").drop("least", "most")
+        "most", F.max("user_id").over(crowd)).withColumn("crowd", F.count("*").over(crowd)).where("least != most").drop("least", "most")
     shared = materialize(shared)
-    many = materialize(shared.groupBy("user_id").agg(F.count("*").alias("n")).where(F.col("n") > (listed if min_products > 1 else 0)).select("user_id"))
+    long = (F.col("n") > listed) | (F.col("n") * (F.col("n") - 1) > 2 * F.col("others")) | F.lit(min_products < 2)
+    many = materialize(shared.groupBy("user_id").agg(F.count("*").alias("n"), F.sum("crowd").alias("others")).where(long).select("user_id"))
     met = _met(shared.join(many, "user_id"), shared, ["parent_asin", "rating", "span"], within_ms)
     if min_products > 1:
         few = materialize(shared.join(many, "user_id", "left_anti"))
@@ -115,7 +117,9 @@ def agreeing_reviewers(reviews: DataFrame, within_ms: int = DAY_MS, min_products
         one = few.join(pairs.withColumnRenamed("user_a", "user_id"), "user_id").withColumnRenamed("user_b", "other")
         two = few.withColumn("other", F.col("user_id"))
         met = met.union(_met(one, two, ["other", "parent_asin", "rating", "span"], within_ms))
-    return met.groupBy("user_a", "user_b").agg(F.count("*").alias("products")).where(F.col("products") >= min_products)
+    # Dealt by pair, rows move once for both steps.
+    return met.repartition("user_a", "user_b").distinct().groupBy("user_a", "user_b").agg(
+        F.count("*").alias("products")).where(F.col("products") >= min_products)
 
 
 def reviewer_rings(links: DataFrame) -> DataFrame:
