@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trustlens.llm.batches import in_parts
+
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_PAIR = 1 << 62
 PLACE = (1 << 32) - 1
@@ -187,10 +189,10 @@ def encode(docs: DataFrame, rank_file: str, text_col: str = "text", out: str = "
     with open(rank_file, "rb") as f:
         ranks = f.read()
 
-    @F.arrow_udf(T.BinaryType())
-    def tokens(texts: pa.Array) -> pa.Array:
+    def packed(texts: pa.Array) -> pa.Array:
         return pa.array(vocabulary(ranks).encode((t.as_py() or "" for t in texts), pattern), pa.binary())
 
+    tokens = F.arrow_udf(in_parts(packed), T.BinaryType())
     return docs.withColumn(out, tokens.asNondeterministic()(F.col(text_col)))
 
 
@@ -199,9 +201,9 @@ def decode(encoded: DataFrame, rank_file: str, tokens_col: str = "tokens", out:
     with open(rank_file, "rb") as f:
         ranks = f.read()
 
-    @F.arrow_udf(T.BinaryType())
-    def text_bytes(tokens: pa.Array) -> pa.Array:
+    def joined(tokens: pa.Array) -> pa.Array:
         known = vocabulary(ranks)
         return pa.array((known.decode(t.as_py()) if t.is_valid else None for t in tokens), pa.binary())
 
+    text_bytes = F.arrow_udf(in_parts(joined), T.BinaryType())
     return encoded.withColumn(out, text_bytes.asNondeterministic()(F.col(tokens_col)))

@@ -24,9 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trustlens.llm.batches import in_parts
+
 UNKNOWN = "und"
 ORDER = 4
-WINDOW = 1 << 19
+#: Letters scored at once; the scores of all languages for so many are in memory together.
+WINDOW = 1 << 16
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -228,16 +231,15 @@ def identify(docs: DataFrame, model: Model | None, text_col: str = "text") -> Da
     A text that is null or has no letter, and any text without a model, is
     ``und`` with score 0 and not accepted. Ties go to the first language name.
     """
-    @F.arrow_udf(PREDICTION)
-    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            texts = [t or "" for t in texts.to_pylist()]
-            found = model.predict(texts) if model else ([UNKNOWN] * len(texts), np.zeros(len(texts)),
-                                                       np.zeros(len(texts), bool))
-            yield pa.StructArray.from_arrays(
-                [pa.array(found[0], pa.string()), pa.array(found[1], pa.float64()), pa.array(found[2], pa.bool_())],
-                fields=[pa.field(f.name, t) for f, t in zip(PREDICTION, (pa.string(), pa.float64(), pa.bool_()))])
-
+    def predictions(texts: pa.Array) -> pa.Array:
+        texts = [t or "" for t in texts.to_pylist()]
+        found = model.predict(texts) if model else ([UNKNOWN] * len(texts), np.zeros(len(texts)),
+                                                   np.zeros(len(texts), bool))
+        return pa.StructArray.from_arrays(
+            [pa.array(found[0], pa.string()), pa.array(found[1], pa.float64()), pa.array(found[2], pa.bool_())],
+            fields=[pa.field(f.name, t) for f, t in zip(PREDICTION, (pa.string(), pa.float64(), pa.bool_()))])
+
+    predict = F.arrow_udf(in_parts(predictions), PREDICTION)
     rows = docs.drop(*PREDICTION.names)
     found = rows.withColumn("_language", predict.asNondeterministic()(F.col(text_col)))
     return found.select(*rows.columns, "_language.*")

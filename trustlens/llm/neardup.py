@@ -17,12 +17,15 @@ in one component or have been compared.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trustlens.llm.batches import in_parts
 from trustlens.llm.components import components
 from trustlens.llm.membership import maybe_listed
 from trustlens.llm.shingles import mix, shingle_set
@@ -85,8 +88,7 @@ CONTENT = T.StructType([T.StructField(c, T.BinaryType()) for c in ("content", "s
 PAIRS = T.ArrayType(T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())]))
 
 
-@F.arrow_udf(PROFILE)
-def _profile(texts: pa.Array) -> pa.Array:
+def _profiles(texts: pa.Array) -> pa.Array:
     def of(shingles: np.ndarray) -> dict:
         if not len(shingles):
             return {"n_shingles": 0}
@@ -96,7 +98,6 @@ def _profile(texts: pa.Array) -> pa.Array:
     return pa.array((of(shingle_set(t.as_py())) for t in texts), kind)
 
 
-@F.arrow_udf(CONTENT)
 def _contents(texts: pa.Array) -> pa.Array:
     def of(s: np.ndarray) -> dict:
         return {"content": identity(s), "shingles": s.tobytes(), "sketch": odd_sketch(s),
@@ -106,6 +107,10 @@ def _contents(texts: pa.Array) -> pa.Array:
     return pa.array((of(s) if len(s) else None for s in sets), pa.struct([(c, pa.binary()) for c in CONTENT.names]))
 
 
+def _each_text(function: Callable[[pa.Array], pa.Array], kind: T.StructType) -> Column:
+    return F.arrow_udf(in_parts(function), kind).asNondeterministic()("text")
+
+
 def _words(column: list[bytes], kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column), kind).reshape(len(column), -1)
 
@@ -193,7 +198,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows that share an id.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    profiles = materialize(docs.select("id", _profile.asNondeterministic()("text").alias("p")).select("id", "p.*"))
+    profiles = materialize(docs.select("id", _each_text(_profiles, PROFILE).alias("p")).select("id", "p.*"))
     nodes = materialize(profiles.where("n_shingles > 0 and id is not null").groupBy("content").agg(
         F.min("id").alias("first_id"), F.first("bands").alias("bands")).withColumn("node", F.monotonically_increasing_id()))
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
@@ -202,7 +207,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     wanted = materialize(shared.select("node").distinct().join(nodes.drop("bands"), "node"))
     ids = wanted.select(F.col("first_id").alias("id"))
     texts = maybe_listed(docs, ids, "id").where("maybe").join(ids, "id", "left_semi")
-    sets = materialize(texts.select(_contents.asNondeterministic()("text").alias("c")).select("c.*")
+    sets = materialize(texts.select(_each_text(_contents, CONTENT).alias("c")).select("c.*")
                        .join(wanted.select("node", "content"), "content").dropDuplicates(["content"]).drop("content"))
 
     stars = shared.where("node != lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct()
